@@ -1,0 +1,18 @@
+"""Reference SQL (DuckDB dialect) stating what each query returns.
+
+These statements are an independent, row-by-row statement of the same results
+over the landed feed tables, registered as views under their feed names.  The
+test suite runs them in DuckDB and compares them with the Spark jobs.  They use
+window functions and plain SQL rounding where the Spark jobs use skew-safe
+aggregations and exact integer rounding, so the two derivations check each
+other.
+"""
+
+from __future__ import annotations
+
+from courtlake.operators.sql.statements import ORACLE_SQL
+
+
+def oracle_queries() -> dict[str, str]:
+    """Query name -> DuckDB SQL text."""
+    return dict(ORACLE_SQL)

@@ -1,0 +1,25 @@
+"""Every query with reference SQL returns the same rows as DuckDB running it."""
+
+from __future__ import annotations
+
+import pytest
+
+from courtlake.operators.sql import oracle_queries
+from courtlake.plans import landed
+from tests.conftest import data_dir
+from tests.helpers import diff_rows, duckdb_rows, normalize
+
+ORACLES = oracle_queries()
+
+
+@pytest.mark.parametrize("scale", ["sf0.01"])
+@pytest.mark.parametrize("name", sorted(ORACLES))
+def test_matches_reference_sql(spark, name, scale):
+    root = data_dir(scale)
+    df = getattr(landed, name)(spark, root)
+    got = normalize(tuple(r) for r in df.collect())
+    cols, rows = duckdb_rows(root, ORACLES[name])
+    want = normalize(rows)
+    assert df.columns == cols, f"columns differ: {df.columns} vs {cols}"
+    assert len(got) == len(want), diff_rows(got, want)
+    assert got == want, diff_rows(got, want)
