@@ -327,3 +327,19 @@ def compare_team_ratings(spark: SparkSession, root: str) -> DataFrame:
 def matchup_games(spark: SparkSession, root: str) -> DataFrame:
     lg = _league(spark, root)
     return reports.matchup_games(lg.team_game_results, lg.team_info)
+
+
+# -- streaming ---------------------------------------------------------------
+
+def ingest_stream(spark: SparkSession, root: str) -> DataFrame:
+    from courtlake.streaming.ingest import ingest_stream as run
+
+    folder = run_folder(spark, "ingest_stream")
+    return run(spark, root, os.path.join(folder, "warehouse"), os.path.join(folder, "checkpoints"))
+
+
+def stream_team_records(spark: SparkSession, root: str) -> DataFrame:
+    from courtlake.streaming.ingest import stream_team_records as run
+
+    folder = run_folder(spark, "stream_team_records")
+    return run(spark, root, os.path.join(folder, "warehouse"), os.path.join(folder, "checkpoints"))
