@@ -14,12 +14,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtlake.functions import mean_rounded, ratio_rounded, round_half_away, safe_divide
 from courtlake.functions.numeric import tenths, thousandths
 from courtlake.operators.dims import attach_team
+from courtlake.operators.sequence import HOT_ROWS, trailing
 
 STINT = ["player_name", "player_id", "team"]
 COUNT_STATS = ["pts", "reb", "ast", "stl", "blk", "tov", "fgm", "fga", "fg3m", "fg3a", "ftm", "fta"]
@@ -223,25 +224,25 @@ def player_vs_opponent(box: DataFrame, results: DataFrame) -> DataFrame:
 
 
 def player_rolling_averages(
-    box: DataFrame, sizes: Sequence[int] = (5, 10, 15), series: str = "player_name"
+    box: DataFrame,
+    sizes: Sequence[int] = (5, 10, 15),
+    series: str = "player_name",
+    hot_rows: int = HOT_ROWS,
 ) -> DataFrame:
     """Trailing means of points, rebounds and assists at every player game.
 
     A series is every line sharing ``series`` (by default the player name, so
-    it spans trades), ordered by date, game id and player id; each mean covers
-    the current line and up to ``n - 1`` lines before it.  All frames share one
-    partitioning, so Spark evaluates them in a single window pass.
+    it spans trades; NULL names form one series), ordered by date, game id and
+    player id; each mean covers the current line and up to ``n - 1`` lines
+    before it.  Series longer than ``hot_rows`` lines are evaluated in chunks
+    so that no single task holds a whole series (see
+    ``courtlake.operators.sequence``).
     """
-    order = Window.partitionBy(series).orderBy("game_date", "game_id", "player_id")
-    cols = []
-    for n in sizes:
-        frame = order.rowsBetween(1 - n, Window.currentRow)
-        for x in ("pts", "reb", "ast"):
-            cols.append(
-                mean_rounded(F.sum(x).over(frame), F.count(x).over(frame), 1).alias(
-                    f"rolling_{n}_{x}"
-                )
-            )
-    return box.select(
-        *STINT, "game_date", "game_id", "pts", "reb", "ast", *cols
+    frames = {f"rolling_{n}_{x}": (x, n) for n in sizes for x in ("pts", "reb", "ast")}
+    base = box.select(*STINT, "game_date", "game_id", "pts", "reb", "ast")
+    order = [F.col("game_date").asc(), F.col("game_id").asc(), F.col("player_id").asc()]
+    return trailing(
+        base, [series], order, frames,
+        lambda c, w: mean_rounded(F.sum(c).over(w), F.count(c).over(w), 1),
+        hot_rows,
     )

@@ -21,6 +21,7 @@ from courtlake.functions import (
 )
 from courtlake.operators.dims import only_league
 from courtlake.operators.picking import descending, pick_first
+from courtlake.operators.sequence import HOT_ROWS, ordered_positions
 
 # -- primary stint ---------------------------------------------------------
 
@@ -209,19 +210,22 @@ def player_game_log(
     results: DataFrame,
     player_ids: Iterable[int] | None = None,
     page_size: int = 10,
+    hot_rows: int = HOT_ROWS,
 ) -> DataFrame:
     """Each player's box lines with the opponent, newest first, numbered from
-    0 and split into pages of ``page_size``."""
+    0 and split into pages of ``page_size``.  Row numbers come from
+    ``ordered_positions`` and line counts from an aggregation, so a player
+    with very many lines is not numbered inside a single task."""
     if player_ids is not None:
         box = box.filter(F.col("player_id").isin(list(player_ids)))
     opponents = results.select("game_id", "team", "opponent")
     lines = box.join(opponents, ["game_id", "team"], "left").select(*GAME_LOG_COLUMNS)
-    order = Window.partitionBy("player_id").orderBy(
-        F.col("game_date").desc(), F.col("game_id").asc(), F.col("opponent").asc_nulls_first()
+    order = [F.col("game_date").desc(), F.col("game_id").asc(), F.col("opponent").asc_nulls_first()]
+    numbered = ordered_positions(lines, ["player_id"], order, hot_rows).withColumn(
+        "row_number", F.col("_pos").cast("long")
     )
-    whole = Window.partitionBy("player_id")
-    numbered = lines.withColumn("row_number", (F.row_number().over(order) - 1).cast("long"))
-    numbered = numbered.withColumn("_rows", F.count(F.lit(1)).over(whole))
+    counts = lines.groupBy("player_id").agg(F.count(F.lit(1)).alias("_rows"))
+    numbered = numbered.join(counts, "player_id")
     return numbered.select(
         *GAME_LOG_COLUMNS,
         "row_number",

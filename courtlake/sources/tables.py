@@ -76,7 +76,10 @@ def append_new_games(
         )
         stats = [row.asDict() for row in stats if row["rows_added"] > 0]
         if stats:
-            new.write.mode("append").partitionBy(partition_by).parquet(path)
+            # REBALANCE lets adaptive execution split a hot date across several
+            # writers and merge small dates, instead of one file per task per date.
+            balanced = new.hint("rebalance", partition_by)
+            balanced.write.mode("append").partitionBy(partition_by).parquet(path)
         return stats
     finally:
         new.unpersist()

@@ -83,7 +83,7 @@ class Ingest:
 
     def _stage(self, feed: str, batch: DataFrame, batch_id: int) -> None:
         target = os.path.join(self._staged_path(feed), f"batch={batch_id}")
-        batch.write.mode("overwrite").partitionBy("game_date").parquet(target)
+        batch.hint("rebalance", "game_date").write.mode("overwrite").partitionBy("game_date").parquet(target)
 
     def _stream(self, feed: str) -> DataFrame:
         reader = self.spark.readStream.schema(FEEDS[feed]).option(

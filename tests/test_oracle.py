@@ -12,7 +12,7 @@ from tests.helpers import diff_rows, duckdb_rows, normalize
 ORACLES = oracle_queries()
 
 
-@pytest.mark.parametrize("scale", ["sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(ORACLES))
 def test_matches_reference_sql(spark, name, scale):
     root = data_dir(scale)
