@@ -19,7 +19,8 @@ rows.  Hot groups are handled without a per-group task:
    complete and every task is bounded.
 
 Normal groups keep the plain window.  The list of hot groups has at most
-``rows / hot_rows`` entries, which bounds its broadcast.
+``rows / hot_rows`` entries, so it is collected and used as a filter; when it
+is empty the plan is just the plain window.
 """
 
 from __future__ import annotations
@@ -41,11 +42,20 @@ def group_key(group: Sequence[str]) -> Column:
     return F.to_json(F.array(*parts))
 
 
-def split_hot(df: DataFrame, hot_rows: int) -> tuple[DataFrame, DataFrame]:
-    """Rows of normal groups and rows of hot groups (by ``_group_key``)."""
-    hot = df.groupBy(_KEY).count().filter(F.col("count") > hot_rows).select(_KEY)
-    hot = F.broadcast(hot)  # at most rows / hot_rows keys
-    return df.join(hot, _KEY, "left_anti"), df.join(hot, _KEY, "left_semi")
+def split_hot(df: DataFrame, hot_rows: int) -> tuple[DataFrame, DataFrame | None]:
+    """Rows of normal groups and rows of hot groups (by ``_group_key``).
+
+    The hot keys are found with one aggregation and brought to the driver:
+    there are at most ``rows / hot_rows`` of them, so the list is bounded.
+    Without hot groups the plan stays a plain window (``None`` is returned for
+    the hot rows).
+    """
+    counted = df.groupBy(_KEY).count().filter(F.col("count") > hot_rows).select(_KEY)
+    keys = [r[0] for r in counted.collect()]
+    if not keys:
+        return df, None
+    hot = F.col(_KEY).isin(keys)
+    return df.filter(~hot), df.filter(hot)
 
 
 def hot_positions(df: DataFrame, order: Sequence[Column]) -> DataFrame:
@@ -76,6 +86,8 @@ def ordered_positions(
     normal, hot = split_hot(keyed, hot_rows)
     w = Window.partitionBy(_KEY).orderBy(*order)
     plain = normal.withColumn("_pos", F.row_number().over(w) - 1)
+    if hot is None:
+        return plain.drop(_KEY)
     return plain.unionByName(hot_positions(hot, order)).drop(_KEY)
 
 
@@ -100,6 +112,8 @@ def trailing(
         *df.columns,
         *[build(c, base.rowsBetween(1 - n, Window.currentRow)).alias(name) for name, (c, n) in frames.items()],
     )
+    if hot is None:
+        return plain
     halo_rows = max(n for _, n in frames.values()) - 1
     placed = hot_positions(hot, order).withColumn("_chunk", F.floor(F.col("_pos") / hot_rows))
     own = placed.withColumn("_halo", F.lit(False))
