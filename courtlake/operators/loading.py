@@ -90,6 +90,17 @@ def only_final(df: DataFrame, scoreboard: DataFrame, id_col: str = "gameId") ->
     return df.join(finals, id_col, "left_semi")
 
 
+def new_games_only(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """Rows of ``batch`` whose ``game_id`` is not in ``stored`` (an anti-join
+    on the distinct stored ids)."""
+    return batch.join(stored.select("game_id").distinct(), "game_id", "left_anti")
+
+
+def new_keys_only(batch: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
+    """Rows of ``batch`` whose natural ``key`` is not in ``stored``."""
+    return batch.join(stored.select(*key).distinct(), key, "left_anti")
+
+
 # -- box scores ------------------------------------------------------------
 
 def conform_box_lines(box_feed: DataFrame) -> DataFrame:

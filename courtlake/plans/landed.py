@@ -15,14 +15,24 @@ import datetime as dt
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtlake.operators import audit, loading, reports
 from courtlake.plans import loads
-from courtlake.plans.league import League
+from courtlake.plans.league import (
+    BOX_SCORES,
+    GAME_SUMMARY,
+    PLAYER_INFO,
+    SHOT_CHARTS,
+    STANDINGS,
+    TEAM_INFO,
+    TEAM_SEASON,
+    League,
+)
 from courtlake.plans.views import publish_views as publish
 from courtlake.sources.feeds import Feeds
+from courtlake.sources.tables import append_new_games, table_exists
 
 # Default date of a single-day load: the season's showcase day.
 SHOWCASE_DAY = dt.date(2025, 12, 25)
@@ -55,11 +65,15 @@ def game_teams(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_box_scores(spark: SparkSession, root: str) -> DataFrame:
-    return _league(spark, root).box_scores
+    """Write the box_scores table (partitioned by date, new games only) and
+    return it."""
+    folder = run_folder(spark, "load_box_scores")
+    return loads.load_fact_table(spark, root, folder, BOX_SCORES)
 
 
 def load_game_summaries(spark: SparkSession, root: str) -> DataFrame:
-    return _league(spark, root).game_summary
+    folder = run_folder(spark, "load_game_summaries")
+    return loads.load_fact_table(spark, root, folder, GAME_SUMMARY)
 
 
 def load_game_summaries_extended(spark: SparkSession, root: str) -> DataFrame:
@@ -67,23 +81,24 @@ def load_game_summaries_extended(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_shot_charts(spark: SparkSession, root: str) -> DataFrame:
-    return _league(spark, root).shot_charts
+    folder = run_folder(spark, "load_shot_charts")
+    return loads.load_fact_table(spark, root, folder, SHOT_CHARTS)
 
 
 def build_player_info(spark: SparkSession, root: str) -> DataFrame:
-    return _league(spark, root).player_info
+    return loads.replace_dimension(spark, root, run_folder(spark, "build_player_info"), PLAYER_INFO)
 
 
 def build_team_info(spark: SparkSession, root: str) -> DataFrame:
-    return _league(spark, root).team_info
+    return loads.replace_dimension(spark, root, run_folder(spark, "build_team_info"), TEAM_INFO)
 
 
 def build_team_season(spark: SparkSession, root: str) -> DataFrame:
-    return _league(spark, root).team_season
+    return loads.replace_dimension(spark, root, run_folder(spark, "build_team_season"), TEAM_SEASON)
 
 
 def refresh_standings(spark: SparkSession, root: str) -> DataFrame:
-    return _league(spark, root).standings
+    return loads.replace_dimension(spark, root, run_folder(spark, "refresh_standings"), STANDINGS)
 
 
 def daily_update(spark: SparkSession, root: str) -> DataFrame:
@@ -108,18 +123,22 @@ def load_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rejected_box_lines(spark: SparkSession, root: str) -> DataFrame:
-    feeds = Feeds(spark, root)
-    return audit.rejected_box_lines(feeds.box, feeds.scoreboard)
+    """Write the quarantine table of rejected box lines and return it."""
+    return loads.quarantine_rejected_lines(spark, root, run_folder(spark, "rejected_box_lines"))
 
 
 def repair_partial_games(spark: SparkSession, root: str, cutoff: dt.datetime = REPAIR_CUTOFF) -> DataFrame:
-    """Lines that a load run at ``cutoff`` stored games without, and that a
-    full load has."""
+    """Store the box lines a load run at ``cutoff`` would have stored, then
+    append the lines of those games that landed later, and return them."""
     feeds = Feeds(spark, root)
+    folder = run_folder(spark, "repair_partial_games")
     early = feeds.box.filter(F.col("landed_at") < F.lit(cutoff))
-    stored = loading.load_box_scores(early, feeds.scoreboard)
-    full = loading.load_box_scores(feeds.box, feeds.scoreboard)
-    return audit.missing_lines(full, stored)
+    append_new_games(
+        loading.load_box_scores(early, feeds.scoreboard), os.path.join(folder, BOX_SCORES)
+    )
+    if not table_exists(spark, os.path.join(folder, BOX_SCORES)):
+        return loading.load_box_scores(feeds.box, feeds.scoreboard).limit(0)
+    return loads.repair_from_feeds(feeds.box, feeds.scoreboard, folder)
 
 
 # -- player views ----------------------------------------------------------

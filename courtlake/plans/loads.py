@@ -116,6 +116,56 @@ def season_backfill(
     )
 
 
+def load_fact_table(
+    spark: SparkSession,
+    root: str,
+    warehouse: str,
+    table: str,
+    start: dt.date = SEASON_START,
+    end: dt.date = SEASON_END,
+) -> DataFrame:
+    """Append one fact table's new games for ``[start, end]`` (read with the
+    declared feed schemas; games already stored are skipped; empty input
+    writes nothing) and return the stored table."""
+    batch = fact_batches(Feeds(spark, root), start, end)[table]
+    path = os.path.join(warehouse, table)
+    append_new_games(batch, path)
+    if not table_exists(spark, path):
+        return batch.limit(0)
+    return read_table(spark, path).select(*batch.columns)
+
+
+def replace_dimension(spark: SparkSession, root: str, warehouse: str, table: str, season: str = loading.SEASON) -> DataFrame:
+    """Replace one dimension or snapshot table and return what is stored.
+
+    ``player_info`` is built from the stored box scores when the warehouse
+    has them, else from the box scores derived from the feeds.  An empty
+    input keeps the old table, except for standings, which are replaced even
+    when empty.
+    """
+    feeds = Feeds(spark, root)
+    path = os.path.join(warehouse, table)
+    if table == PLAYER_INFO:
+        box_path = os.path.join(warehouse, BOX_SCORES)
+        box = (
+            read_table(spark, box_path) if table_exists(spark, box_path)
+            else loading.load_box_scores(feeds.box, feeds.scoreboard)
+        )
+        df = loading.build_player_info(box, feeds.bio)
+    elif table == TEAM_INFO:
+        df = loading.build_team_info(feeds.team_directory)
+    elif table == TEAM_SEASON:
+        df = loading.build_team_season(feeds.team_season, season)
+    elif table == STANDINGS:
+        df = loading.refresh_standings(feeds.standings, season)
+    else:
+        raise ValueError(f"not a dimension table: {table}")
+    replace_table(df, path, keep_old_when_empty=table != STANDINGS)
+    if not table_exists(spark, path):
+        return df.limit(0)
+    return read_table(spark, path).select(*df.columns)
+
+
 def build_dimensions(spark: SparkSession, root: str, warehouse: str, season: str = loading.SEASON) -> dict[str, int]:
     """Replace player, team and team-season dimensions.  The player
     dimension is built from the stored box scores, so run it after the
@@ -176,9 +226,15 @@ def repair_partial_games(
     (lines that landed after their game was first loaded).  Returns the lines
     appended."""
     feeds = Feeds(spark, root)
+    return repair_from_feeds(feeds.box, feeds.scoreboard, warehouse)
+
+
+def repair_from_feeds(box_feed: DataFrame, scoreboard: DataFrame, warehouse: str) -> DataFrame:
+    """The repair of ``repair_partial_games`` over given feed frames."""
+    spark = box_feed.sparkSession
     path = os.path.join(warehouse, BOX_SCORES)
     stored = read_table(spark, path)
-    full = loading.load_box_scores(feeds.box, feeds.scoreboard)
+    full = loading.load_box_scores(box_feed, scoreboard)
     # Checkpointing pins the missing lines before the append changes the
     # table they were computed against.
     missing = audit.missing_lines(full, stored).checkpoint(eager=True)

@@ -12,16 +12,10 @@ from courtlake.plans.league import League
 log = logging.getLogger(__name__)
 
 
-def publish_views(league: League, *, count_rows: bool = True) -> DataFrame:
+def register_views(league: League) -> dict[str, DataFrame | None]:
     """Register the fourteen views as temporary views under their names, in
-    dependency order.  A view that fails to build or run is logged and the
-    others are still published.
-
-    Returns one row per view with its row count (NULL for a failed view).
-    The counts run as one job over the union of the views; if that job fails,
-    each view is counted on its own so one failure cannot hide the others.
-    """
-    spark = league.spark
+    dependency order.  A view that fails to build is logged and left out; the
+    others are still registered.  Returns each view (None when it failed)."""
     registered: dict[str, DataFrame | None] = {}
     for name, build in league.published_views().items():
         try:
@@ -31,6 +25,20 @@ def publish_views(league: League, *, count_rows: bool = True) -> DataFrame:
         except Exception:
             log.exception("view %s could not be published", name)
             registered[name] = None
+    return registered
+
+
+def publish_views(league: League, *, count_rows: bool = True) -> DataFrame:
+    """Register the fourteen views as temporary views under their names, in
+    dependency order.  A view that fails to build or run is logged and the
+    others are still published.
+
+    Returns one row per view with its row count (NULL for a failed view).
+    The counts run as one job over the union of the views; if that job fails,
+    each view is counted on its own so one failure cannot hide the others.
+    """
+    spark = league.spark
+    registered = register_views(league)
     schema = "view_name string, row_count long"
     if not count_rows:
         return spark.createDataFrame([(n, None) for n in registered], schema)

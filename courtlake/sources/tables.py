@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from courtlake.operators.loading import new_games_only, new_keys_only
+
 
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Scan a stored table; ``schema`` pins the column types when given."""
@@ -60,10 +62,9 @@ def append_new_games(
     if table_exists(spark, path):
         stored = read_table(spark, path)
         if natural_key:
-            keys = list(natural_key)
-            new = new.join(stored.select(*keys).distinct(), keys, "left_anti")
+            new = new_keys_only(new, stored, list(natural_key))
         else:
-            new = new.join(stored.select("game_id").distinct(), "game_id", "left_anti")
+            new = new_games_only(new, stored)
     new = new.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         stats = (
