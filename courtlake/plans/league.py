@@ -56,6 +56,22 @@ class League:
         feeds = Feeds(spark, root) if root is not None else None
         return cls(spark, feeds=feeds, warehouse=warehouse, **kwargs)
 
+    def persist(self) -> League:
+        """Keep the derived base tables (memory, spilling to disk) for callers
+        that build many reports in one session, such as a dashboard server.
+        Lost blocks are recomputed from the feeds.  Call ``unpersist`` when
+        done."""
+        from pyspark import StorageLevel
+
+        for name in ("box_scores", "game_summary", "shot_charts", "player_info", "team_info"):
+            setattr(self, name, getattr(self, name).persist(StorageLevel.MEMORY_AND_DISK))
+        return self
+
+    def unpersist(self) -> None:
+        for name in ("box_scores", "game_summary", "shot_charts", "player_info", "team_info"):
+            if name in self.__dict__:
+                self.__dict__[name].unpersist()
+
     def _stored(self, name: str) -> DataFrame:
         return read_table(self.spark, os.path.join(self.warehouse, name))
 

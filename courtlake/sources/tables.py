@@ -77,10 +77,11 @@ def append_new_games(
         )
         stats = [row.asDict() for row in stats if row["rows_added"] > 0]
         if stats:
-            # REBALANCE lets adaptive execution split a hot date across several
-            # writers and merge small dates, instead of one file per task per date.
-            balanced = new.hint("rebalance", partition_by)
-            balanced.write.mode("append").partitionBy(partition_by).parquet(path)
+            # Range partitioning on (date, game) gives each writer a contiguous
+            # run of dates, so a date is written by few tasks (few files), and
+            # a hot date is still split between writers by game.
+            ranged = new.repartitionByRange(partition_by, "game_id")
+            ranged.write.mode("append").partitionBy(partition_by).parquet(path)
         return stats
     finally:
         new.unpersist()

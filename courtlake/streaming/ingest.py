@@ -83,7 +83,8 @@ class Ingest:
 
     def _stage(self, feed: str, batch: DataFrame, batch_id: int) -> None:
         target = os.path.join(self._staged_path(feed), f"batch={batch_id}")
-        batch.hint("rebalance", "game_date").write.mode("overwrite").partitionBy("game_date").parquet(target)
+        ranged = batch.repartitionByRange("game_date", GAME_ID_COLUMN[feed])
+        ranged.write.mode("overwrite").partitionBy("game_date").parquet(target)
 
     def _stream(self, feed: str) -> DataFrame:
         reader = self.spark.readStream.schema(FEEDS[feed]).option(
@@ -102,9 +103,9 @@ class Ingest:
         keys = scope.select("game_date", F.col("game_id").alias(id_col))
         return df.join(F.broadcast(keys), ["game_date", id_col], "left_semi")
 
-    def reconcile(self, scope: DataFrame) -> None:
+    def reconcile(self, scope: DataFrame, tables: tuple[str, ...] = (BOX_SCORES, GAME_SUMMARY, SHOT_CHARTS)) -> None:
         """Load the staged rows of the games in ``scope`` (columns
-        ``game_date``, ``game_id``) into the fact tables."""
+        ``game_date``, ``game_id``) into ``tables``."""
         scope = scope.select("game_date", "game_id").distinct().persist()
         try:
             if scope.isEmpty():
@@ -112,15 +113,15 @@ class Ingest:
             scoreboard = self.staged("scoreboard_feed")
             if scoreboard is None:
                 return
-            box = self.staged("box_score_feed")
+            box = self.staged("box_score_feed") if BOX_SCORES in tables else None
             if box is not None:
                 lines = loading.load_box_scores(self._scoped(box, scope, "gameId"), scoreboard)
                 append_new_games(lines, self._table(BOX_SCORES), natural_key=NATURAL_KEYS[BOX_SCORES])
-            summary = self.staged("game_summary_feed")
+            summary = self.staged("game_summary_feed") if GAME_SUMMARY in tables else None
             if summary is not None:
                 rows = loading.load_game_summaries(self._scoped(summary, scope, "gameId"), scoreboard)
                 append_new_games(rows, self._table(GAME_SUMMARY), natural_key=NATURAL_KEYS[GAME_SUMMARY])
-            shots = self.staged("shot_feed")
+            shots = self.staged("shot_feed") if SHOT_CHARTS in tables else None
             directory = self.spark.read.schema(FEEDS["team_directory"]).parquet(
                 os.path.join(self.landing, "team_directory.parquet")
             )
@@ -129,7 +130,7 @@ class Ingest:
                 game_teams = loading.game_teams(stored, loading.build_team_info(directory))
                 rows = loading.load_shot_charts(self._scoped(shots, scope, "game_id"), game_teams)
                 append_new_games(rows, self._table(SHOT_CHARTS), natural_key=NATURAL_KEYS[SHOT_CHARTS])
-            if self.keep_team_records:
+            if self.keep_team_records and BOX_SCORES in tables:
                 self.refresh_team_records(directory)
         finally:
             scope.unpersist()
@@ -145,13 +146,21 @@ class Ingest:
 
     def _on_batch(self, feed: str):
         id_col = GAME_ID_COLUMN[feed]
+        # the tables a batch of this feed can change: a final poll releases
+        # every feed of its game; box lines also decide whose shots load
+        tables = {
+            "scoreboard_feed": (BOX_SCORES, GAME_SUMMARY, SHOT_CHARTS),
+            "box_score_feed": (BOX_SCORES, SHOT_CHARTS),
+            "game_summary_feed": (GAME_SUMMARY,),
+            "shot_feed": (SHOT_CHARTS,),
+        }[feed]
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             self._stage(feed, batch, batch_id)
             touched = batch
             if feed == "scoreboard_feed":
                 touched = batch.filter(F.col("gameStatus") == loading.FINAL)
-            self.reconcile(touched.select("game_date", F.col(id_col).alias("game_id")))
+            self.reconcile(touched.select("game_date", F.col(id_col).alias("game_id")), tables)
 
         return handle
 
