@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each query returns.
+"""SQL statements (DuckDB dialect) of what each query returns.
 
 These statements are an independent, row-by-row statement of the same results
 over the landed feed tables, registered as views under their feed names.  The

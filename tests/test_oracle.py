@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns the same rows as DuckDB running it."""
+"""Every query with a SQL statement returns the same rows as DuckDB running it."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ ORACLES = oracle_queries()
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(ORACLES))
-def test_matches_reference_sql(spark, name, scale):
+def test_matches_sql_statement(spark, name, scale):
     root = data_dir(scale)
     df = getattr(landed, name)(spark, root)
     got = normalize(tuple(r) for r in df.collect())
