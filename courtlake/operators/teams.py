@@ -193,3 +193,45 @@ def team_attendance_stats(extended: DataFrame, team_info: DataFrame) -> DataFram
         "team", "team_name", "logo_url", "games_played",
         *[f"avg_{x}" for x in ATTENDANCE_MEASURES], "avg_attendance",
     )
+
+
+def game_sides(scoreboard: DataFrame) -> DataFrame:
+    """Home and away team codes of each final game, from its first final
+    scoreboard poll (smallest ``seq``)."""
+    finals = scoreboard.filter(F.col("gameStatus") == 3)
+    first = finals.groupBy(F.col("gameId").alias("game_id")).agg(
+        F.min(F.struct("seq", "homeTeamTricode", "awayTeamTricode")).alias("_first")
+    )
+    return first.select(
+        "game_id",
+        F.col("_first.homeTeamTricode").alias("home_team"),
+        F.col("_first.awayTeamTricode").alias("away_team"),
+    )
+
+
+def home_road_records(results: DataFrame, sides: DataFrame, team_info: DataFrame) -> DataFrame:
+    """Each team's wins and losses at home and on the road, with ``W-L``
+    texts like the standings' home and road columns.  A result row counts as
+    home when the team is the game's home code and as road when it is the
+    away code; rows of games without a final poll count in neither."""
+    placed = results.select("game_id", "team", "result").join(sides, "game_id", "left")
+    at_home = F.col("team") == F.col("home_team")
+    on_road = F.col("team") == F.col("away_team")
+    won, lost = F.col("result") == "W", F.col("result") == "L"
+    totals = placed.groupBy("team").agg(
+        F.count_if(at_home & won).alias("home_wins"),
+        F.count_if(at_home & lost).alias("home_losses"),
+        F.count_if(on_road & won).alias("road_wins"),
+        F.count_if(on_road & lost).alias("road_losses"),
+    )
+    out = totals.select(
+        "team", "home_wins", "home_losses",
+        F.concat_ws("-", F.col("home_wins").cast("string"), F.col("home_losses").cast("string")).alias("home_record"),
+        "road_wins", "road_losses",
+        F.concat_ws("-", F.col("road_wins").cast("string"), F.col("road_losses").cast("string")).alias("road_record"),
+    )
+    out = attach_team(out, team_info, "team", {"team_name": "team_name"})
+    return out.select(
+        "team", "team_name", "home_wins", "home_losses", "home_record", "road_wins",
+        "road_losses", "road_record",
+    )

@@ -189,6 +189,15 @@ def team_monthly_stats(spark: SparkSession, root: str) -> DataFrame:
     return _league(spark, root).team_monthly_stats
 
 
+def home_road_records(spark: SparkSession, root: str) -> DataFrame:
+    lg = _league(spark, root)
+    from courtlake.operators import teams as team_views
+
+    return team_views.home_road_records(
+        lg.team_game_results, team_views.game_sides(lg.feeds.scoreboard), lg.team_info
+    )
+
+
 def team_vs_team(spark: SparkSession, root: str) -> DataFrame:
     return _league(spark, root).team_vs_team
 

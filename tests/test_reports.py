@@ -90,3 +90,19 @@ def test_leaders_respect_min_games(league):
     per_stat = {r.stat: r["count"] for r in board.groupBy("stat").count().collect()}
     assert set(per_stat) == {"pts", "reb", "ast", "fg3m", "stl", "blk"}
     assert all(v == 3 for v in per_stat.values())
+
+
+def test_home_and_road_split_the_record(league):
+    from courtlake.operators import teams as team_views
+
+    split = team_views.home_road_records(
+        league.team_game_results, team_views.game_sides(league.feeds.scoreboard), league.team_info
+    )
+    records = {r.team: r for r in league.team_records.collect()}
+    rows = split.collect()
+    assert rows
+    for r in rows:
+        whole = records[r.team]
+        assert r.home_wins + r.road_wins <= whole.wins
+        assert r.home_losses + r.road_losses <= whole.losses
+        assert r.home_record == f"{r.home_wins}-{r.home_losses}"
