@@ -8,8 +8,9 @@ duplicates.
 Each micro-batch is handled in ``foreachBatch``:
 
 1. The raw rows are staged under ``<warehouse>/_landed/<feed>/batch=<id>``,
-   partitioned by ``game_date``.  A replayed batch overwrites its own folder,
-   so staging is idempotent.
+   partitioned by ``game_date``.  Staging only appends: a replayed batch
+   stages exact copies (same ``seq``), which the loaders collapse, so nothing
+   is ever deleted and the result is unchanged.
 2. The games the batch touches are *reconciled*: their staged rows are loaded
    with the batch loaders (final games only, readable minutes, smallest
    ``seq`` per natural key) and appended to the fact tables when their natural
@@ -84,7 +85,7 @@ class Ingest:
     def _stage(self, feed: str, batch: DataFrame, batch_id: int) -> None:
         target = os.path.join(self._staged_path(feed), f"batch={batch_id}")
         ranged = batch.repartitionByRange("game_date", GAME_ID_COLUMN[feed])
-        ranged.write.mode("overwrite").partitionBy("game_date").parquet(target)
+        ranged.write.mode("append").partitionBy("game_date").parquet(target)
 
     def _stream(self, feed: str) -> DataFrame:
         reader = self.spark.readStream.schema(FEEDS[feed]).option(
