@@ -385,7 +385,16 @@ def shot_facets(shots: DataFrame, player_ids: Iterable[int] | None = None) -> Da
 def conference_standings(standings: DataFrame, conference: str | None = None) -> DataFrame:
     """Standings by conference and seed, with wins and losses parsed from the
     record text."""
-    df = standings
+    types = {
+        "teamid": "bigint", "conference": "string", "playoffrank": "bigint", "teamname": "string",
+        "record": "string", "winpct": "double", "conferencegamesback": "double", "l10": "string",
+        "currentstreak": "bigint",
+    }
+    present = set(standings.columns)
+    # the snapshot keeps only the columns the feed had; absent ones read as NULL
+    df = standings.select(
+        *[(F.col(c) if c in present else F.lit(None)).cast(t).alias(c) for c, t in types.items()]
+    )
     if conference is not None:
         df = df.filter(F.col("conference") == conference)
     return df.select(

@@ -106,3 +106,9 @@ def test_home_and_road_split_the_record(league):
         assert r.home_wins + r.road_wins <= whole.wins
         assert r.home_losses + r.road_losses <= whole.losses
         assert r.home_record == f"{r.home_wins}-{r.home_losses}"
+
+
+def test_standings_without_record_column(spark, league):
+    thin = league.standings.drop("record", "l10")
+    got = reports.conference_standings(thin).collect()
+    assert got and all(r.record is None and r.wins is None and r.losses is None for r in got)
