@@ -69,3 +69,37 @@ def test_zone_labels(spark):
     df = one_column(spark, ["Restricted Area", "Backcourt", "Somewhere Else", None], "string")
     got = [r[0] for r in df.select(zone_short_label("v")).collect()]
     assert got == ["RA", "Back", "Somewhere Else", None]
+
+
+def _half_away(fr, d):
+    from fractions import Fraction
+    import math
+
+    scaled = abs(fr) * 10**d
+    q = math.floor(scaled + Fraction(1, 2))
+    return math.copysign(q / 10**d, 1 if fr >= 0 else -1) + 0.0
+
+
+def test_ratio_rounding_matches_exact_fractions(spark):
+    import random
+    from fractions import Fraction
+
+    rng = random.Random(7)
+    rows = [(rng.randint(-10**6, 10**6), rng.randint(1, 5000), rng.randint(0, 3)) for _ in range(3000)]
+    rows += [(2 * k + 1, 2 * 10, 1) for k in range(50)]  # exact ties at one decimal
+    df = spark.createDataFrame(rows, "n long, d long, k int")
+    outs = {}
+    for k in range(4):
+        part = df.filter(F.col("k") == k).select("n", "d", ratio_rounded("n", "d", k).alias("r"))
+        outs.update({(r.n, r.d, k): r.r for r in part.collect()})
+    for n, d, k in rows:
+        assert outs[(n, d, k)] == _half_away(Fraction(n, d), k), (n, d, k)
+
+
+def test_minutes_match_python_rounding_for_every_clock_value(spark):
+    values = [f"{m}:{s:02d}" for m in range(60) for s in range(60)]
+    df = one_column(spark, values, "string").select("v", minutes_played("v").alias("m"))
+    got = {r.v: r.m for r in df.collect()}
+    for text in values:
+        m, s = text.split(":")
+        assert got[text] == round(int(m) + int(s) / 60, 1), text
