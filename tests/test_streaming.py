@@ -68,3 +68,23 @@ def test_stream_team_records(spark, scratch):
     batch = League.from_feeds(spark, root)
     want = team_records_from_box(batch.box_scores, batch.team_info)
     assert rows(snapshot.select(*want.columns)) == rows(want)
+
+
+def test_retried_landing_changes_nothing(spark, scratch):
+    root = data_dir("sf0.001")
+    landing = os.path.join(scratch, "landing")
+    warehouse = os.path.join(scratch, "warehouse")
+    checkpoint = os.path.join(scratch, "checkpoint")
+    land(root, landing, 0, 2)
+    land(root, landing, 1, 2)
+    Ingest(spark, landing, warehouse, checkpoint).run()
+    before = {name: rows(read_table(spark, os.path.join(warehouse, name)))
+              for name in ("box_scores", "game_summary", "shot_charts")}
+    # a retried delivery: the first slice lands again under a new file name
+    for feed in ["scoreboard_feed", "box_score_feed", "game_summary_feed", "shot_feed"]:
+        table = pq.read_table(os.path.join(landing, f"{feed}-000.parquet"))
+        pq.write_table(table, os.path.join(landing, f"{feed}-retry.parquet"))
+    Ingest(spark, landing, warehouse, checkpoint).run()
+    after = {name: rows(read_table(spark, os.path.join(warehouse, name)))
+             for name in ("box_scores", "game_summary", "shot_charts")}
+    assert after == before
