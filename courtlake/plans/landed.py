@@ -57,10 +57,12 @@ def _league(spark: SparkSession, root: str) -> League:
 # -- loads -------------------------------------------------------------------
 
 def completed_games(spark: SparkSession, root: str) -> DataFrame:
+    """Final games per requested date with the tip-off text of their first final poll."""
     return _league(spark, root).completed_games
 
 
 def game_teams(spark: SparkSession, root: str) -> DataFrame:
+    """League teams of each loaded game with their team ids (these decide whose shots load)."""
     return _league(spark, root).game_teams
 
 
@@ -72,52 +74,64 @@ def load_box_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_game_summaries(spark: SparkSession, root: str) -> DataFrame:
+    """Write the game_summary table (per-team measures of final games, new games only) and return it."""
     folder = run_folder(spark, "load_game_summaries")
     return loads.load_fact_table(spark, root, folder, GAME_SUMMARY)
 
 
 def load_game_summaries_extended(spark: SparkSession, root: str) -> DataFrame:
+    """Team game summaries with game-level lead changes, ties and attendance and the team's remaining timeouts."""
     return _league(spark, root).game_summary_extended
 
 
 def load_shot_charts(spark: SparkSession, root: str) -> DataFrame:
+    """Write the shot_charts table (league teams' shots in loaded games, deduplicated by spot and clock) and return it."""
     folder = run_folder(spark, "load_shot_charts")
     return loads.load_fact_table(spark, root, folder, SHOT_CHARTS)
 
 
 def build_player_info(spark: SparkSession, root: str) -> DataFrame:
+    """Replace the player dimension (latest bio per player seen in box scores, with a headshot link) and return it."""
     return loads.replace_dimension(spark, root, run_folder(spark, "build_player_info"), PLAYER_INFO)
 
 
 def build_team_info(spark: SparkSession, root: str) -> DataFrame:
+    """Replace the team dimension (directory plus logo link) and return it."""
     return loads.replace_dimension(spark, root, run_folder(spark, "build_team_info"), TEAM_INFO)
 
 
 def build_team_season(spark: SparkSession, root: str) -> DataFrame:
+    """Replace the team season ratings table, labelled with the season, and return it."""
     return loads.replace_dimension(spark, root, run_folder(spark, "build_team_season"), TEAM_SEASON)
 
 
 def refresh_standings(spark: SparkSession, root: str) -> DataFrame:
+    """Replace the standings snapshot (listed columns that exist, lower-cased, plus the season) and return it."""
     return loads.replace_dimension(spark, root, run_folder(spark, "refresh_standings"), STANDINGS)
 
 
 def daily_update(spark: SparkSession, root: str) -> DataFrame:
+    """Load the showcase day's final games into fresh fact tables and report rows and games added per table."""
     return loads.daily_update(spark, root, run_folder(spark, "daily_update"), SHOWCASE_DAY)
 
 
 def season_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Load the whole season window into fresh fact tables and report rows and games added per table and date."""
     return loads.season_backfill(spark, root, run_folder(spark, "season_backfill"))
 
 
 def season_rebuild(spark: SparkSession, root: str) -> DataFrame:
+    """Backfill, replace the dimensions, publish the views, and report each written table's row count."""
     return loads.season_rebuild(spark, root, run_folder(spark, "season_rebuild"))
 
 
 def publish_views(spark: SparkSession, root: str) -> DataFrame:
+    """Register the fourteen views for SQL use and report each view's row count."""
     return publish(_league(spark, root))
 
 
 def load_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per landed date: feed lines split into not final, bad minutes, repeated and loaded."""
     feeds = Feeds(spark, root)
     return audit.load_audit(feeds.box, feeds.scoreboard)
 
@@ -144,52 +158,64 @@ def repair_partial_games(spark: SparkSession, root: str, cutoff: dt.datetime = R
 # -- player views ----------------------------------------------------------
 
 def player_averages(spark: SparkSession, root: str) -> DataFrame:
+    """Per-game averages of every player stint with bio and team attributes."""
     return _league(spark, root).player_averages
 
 
 def player_advanced_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Shooting, usage, rating and value estimates per player stint."""
     return _league(spark, root).player_advanced_stats
 
 
 def player_consistency(spark: SparkSession, root: str) -> DataFrame:
+    """Mean, deviation, variance and coefficient of variation per stint with at least ten games."""
     return _league(spark, root).player_consistency()
 
 
 def player_season_highs(spark: SparkSession, root: str) -> DataFrame:
+    """Single-game highs of every player stint."""
     return _league(spark, root).player_season_highs
 
 
 def player_vs_opponent(spark: SparkSession, root: str) -> DataFrame:
+    """Games and average line of every stint against each opponent."""
     return _league(spark, root).player_vs_opponent
 
 
 def player_rolling_averages(spark: SparkSession, root: str) -> DataFrame:
+    """Trailing 5, 10 and 15 game means of points, rebounds and assists at every player game."""
     return _league(spark, root).player_rolling_averages
 
 
 def player_efficiency(spark: SparkSession, root: str) -> DataFrame:
+    """Efficiency ratios per stint from the rounded season averages alone."""
     return _league(spark, root).player_efficiency
 
 
 # -- team and shot views -----------------------------------------------------
 
 def team_game_results(spark: SparkSession, root: str) -> DataFrame:
+    """Team box totals of every game paired with the opponent's score and the result."""
     return _league(spark, root).team_game_results
 
 
 def league_team_game_results(spark: SparkSession, root: str) -> DataFrame:
+    """Team game results of games between two league teams."""
     return _league(spark, root).league_team_game_results
 
 
 def team_records(spark: SparkSession, root: str) -> DataFrame:
+    """Season record, per-game averages and pooled shooting of every team."""
     return _league(spark, root).team_records
 
 
 def team_monthly_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Each team's record and averages per calendar month."""
     return _league(spark, root).team_monthly_stats
 
 
 def home_road_records(spark: SparkSession, root: str) -> DataFrame:
+    """Each team's wins and losses at home and on the road."""
     lg = _league(spark, root)
     from courtlake.operators import teams as team_views
 
@@ -199,60 +225,74 @@ def home_road_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def team_vs_team(spark: SparkSession, root: str) -> DataFrame:
+    """Record and scoring of every ordered pair of teams that met."""
     return _league(spark, root).team_vs_team
 
 
 def team_advanced_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per-team means of the game summary measures."""
     return _league(spark, root).team_advanced_stats
 
 
 def team_attendance_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per-team means of the extended game summaries, including attendance."""
     return _league(spark, root).team_attendance_stats
 
 
 def team_shot_zones(spark: SparkSession, root: str) -> DataFrame:
+    """Attempts, makes, accuracy and distance per team, zone, area, range and shot type."""
     return _league(spark, root).team_shot_zones
 
 
 def team_shot_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each team's attempts in the six main zones, with totals and accuracy."""
     return _league(spark, root).team_shot_distribution
 
 
 def game_shot_zones(spark: SparkSession, root: str) -> DataFrame:
+    """Attempts, makes and accuracy per game, team, zone, area, range and shot type."""
     return _league(spark, root).game_shot_zones
 
 
 # -- player reports ------------------------------------------------------------
 
 def primary_player_averages(spark: SparkSession, root: str) -> DataFrame:
+    """One averages row per league player name: the stint with the most games."""
     return _league(spark, root).primary_player_averages
 
 
 def primary_player_advanced(spark: SparkSession, root: str) -> DataFrame:
+    """One advanced-metrics row per league player name: the stint with the most games."""
     return _league(spark, root).primary_player_advanced
 
 
 def primary_player_consistency(spark: SparkSession, root: str) -> DataFrame:
+    """One spread row per league player name: the qualifying stint with the most games."""
     return _league(spark, root).primary_player_consistency
 
 
 def primary_player_highs(spark: SparkSession, root: str) -> DataFrame:
+    """One season-highs row per league player name: the stint with the highest scoring game."""
     return _league(spark, root).primary_player_highs
 
 
 def stat_leaders(spark: SparkSession, root: str) -> DataFrame:
+    """League leader in points, rebounds, assists, steals and blocks among players with 58+ games."""
     return reports.stat_leaders(_league(spark, root).primary_player_averages)
 
 
 def leaderboards(spark: SparkSession, root: str) -> DataFrame:
+    """Top five per stat among players with 58+ games."""
     return reports.leaderboards(_league(spark, root).primary_player_averages)
 
 
 def player_options(spark: SparkSession, root: str) -> DataFrame:
+    """Sorted league player names for a picker."""
     return reports.player_options(_league(spark, root).primary_player_averages)
 
 
 def player_profile(spark: SparkSession, root: str) -> DataFrame:
+    """One profile row per league player: bio, averages, shooting, advanced metrics, highs and spread."""
     lg = _league(spark, root)
     return reports.player_profile(
         lg.primary_player_averages, lg.primary_player_advanced, lg.primary_player_highs,
@@ -273,6 +313,7 @@ def top_scorers(primary_averages: DataFrame, n: int = 4) -> list[str]:
 
 
 def compare_players(spark: SparkSession, root: str) -> DataFrame:
+    """Side-by-side lines of the four top scorers (the default selection of a comparison page)."""
     lg = _league(spark, root)
     names = top_scorers(lg.primary_player_averages)
     return reports.compare_players(
@@ -282,77 +323,93 @@ def compare_players(spark: SparkSession, root: str) -> DataFrame:
 
 
 def player_stat_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Long form of five averages per league player, for a radar chart."""
     return reports.player_stat_vectors(_league(spark, root).primary_player_averages)
 
 
 def player_game_log(spark: SparkSession, root: str) -> DataFrame:
+    """Every player's games with the opponent, newest first, numbered and paged by ten."""
     lg = _league(spark, root)
     return reports.player_game_log(lg.box_scores, lg.team_game_results)
 
 
 def scoring_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Points and trailing point means of league stints, oldest first."""
     lg = _league(spark, root)
     return reports.scoring_trend(lg.player_rolling_averages, lg.team_info)
 
 
 def opponent_splits(spark: SparkSession, root: str) -> DataFrame:
+    """Every player's averages against each league opponent, best scoring first."""
     lg = _league(spark, root)
     return reports.opponent_splits(lg.player_vs_opponent, lg.team_info)
 
 
 def player_shots(spark: SparkSession, root: str) -> DataFrame:
+    """Every player's shot positions and outcomes for a shot chart, by date."""
     return reports.player_shots(_league(spark, root).shot_charts)
 
 
 def shot_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Attempts, makes, misses and percentage of every player's shots."""
     return reports.shot_summary(_league(spark, root).shot_charts)
 
 
 def zone_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """Per player and zone: attempts, makes, accuracy, short label and bar width."""
     return reports.zone_breakdown(_league(spark, root).shot_charts)
 
 
 def shot_facets(spark: SparkSession, root: str) -> DataFrame:
+    """The months and zones each player's shot chart can be filtered on."""
     return reports.shot_facets(_league(spark, root).shot_charts)
 
 
 # -- league and team reports ---------------------------------------------------
 
 def conference_standings(spark: SparkSession, root: str) -> DataFrame:
+    """Standings by conference and seed with wins and losses parsed from the record."""
     return reports.conference_standings(_league(spark, root).standings)
 
 
 def team_options(spark: SparkSession, root: str) -> DataFrame:
+    """Sorted league team names for a picker."""
     lg = _league(spark, root)
     return reports.team_options(lg.team_records, lg.team_info)
 
 
 def team_profile(spark: SparkSession, root: str) -> DataFrame:
+    """One profile row per league team: record, scoring, summary averages and ratings."""
     lg = _league(spark, root)
     return reports.team_profile(lg.team_records, lg.team_advanced_stats, lg.team_season, lg.team_info)
 
 
 def team_monthly_report(spark: SparkSession, root: str) -> DataFrame:
+    """Every league team's month-by-month record and scoring, in month order."""
     lg = _league(spark, root)
     return reports.team_monthly_report(lg.team_monthly_stats, lg.team_info)
 
 
 def head_to_head(spark: SparkSession, root: str) -> DataFrame:
+    """A's record against B for every pair of league teams that met."""
     lg = _league(spark, root)
     return reports.head_to_head(lg.team_vs_team, lg.team_info)
 
 
 def compare_teams(spark: SparkSession, root: str) -> DataFrame:
+    """Fourteen season stats side by side for every pair of league teams that met."""
     lg = _league(spark, root)
     return reports.compare_teams(lg.team_records, lg.team_info, lg.league_matchups)
 
 
 def compare_team_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Eight season ratings side by side for every pair of league teams that met."""
     lg = _league(spark, root)
     return reports.compare_team_ratings(lg.team_season, lg.team_records, lg.team_info, lg.league_matchups)
 
 
 def matchup_games(spark: SparkSession, root: str) -> DataFrame:
+    """Games between every pair of league teams, newest first within each pair."""
     lg = _league(spark, root)
     return reports.matchup_games(lg.team_game_results, lg.team_info)
 
@@ -360,6 +417,7 @@ def matchup_games(spark: SparkSession, root: str) -> DataFrame:
 # -- streaming ---------------------------------------------------------------
 
 def ingest_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Stream everything landed into fresh fact tables and return the stored box scores."""
     from courtlake.streaming.ingest import ingest_stream as run
 
     folder = run_folder(spark, "ingest_stream")
@@ -367,6 +425,7 @@ def ingest_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_team_records(spark: SparkSession, root: str) -> DataFrame:
+    """Stream box lines into fresh tables, keeping a team records snapshot current, and return it."""
     from courtlake.streaming.ingest import stream_team_records as run
 
     folder = run_folder(spark, "stream_team_records")
