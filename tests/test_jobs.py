@@ -137,3 +137,10 @@ def test_rebuild_counts_tables(spark, scratch):
     assert out["team_info"] == lg.team_info.count()
     assert out["team_advanced_season"] == lg.team_season.count()
     assert spark.table("team_records").count() == lg.team_records.count()
+
+
+def test_daily_update_defaults_to_yesterday(spark, scratch):
+    # the test data ends in 2026, so yesterday has no final games
+    out = loads.daily_update(spark, data_dir(ROOT), scratch).collect()
+    assert len(out) == 3 and all(r.rows_added == 0 and r.games_added == 0 for r in out)
+    assert not os.path.exists(os.path.join(scratch, "box_scores"))
