@@ -85,11 +85,12 @@ def completed_games(scoreboard: DataFrame) -> DataFrame:
 
 
 def only_final(df: DataFrame, scoreboard: DataFrame, id_col: str = "gameId") -> DataFrame:
-    """Rows of ``df`` whose game has a final scoreboard poll.
+    """Rows of ``df`` whose game has a final scoreboard poll (a semi-join).
 
-    A semi-join ignores repeated keys on its build side, so the final polls
-    are used as they are, without a distinct (which would cost a shuffle)."""
-    finals = scoreboard.filter(F.col("gameStatus") == FINAL).select(F.col("gameId").alias(id_col))
+    The final game ids are made distinct first: the aggregated side is small
+    and measured at runtime, so adaptive execution broadcasts it instead of
+    shuffling the fact rows by game."""
+    finals = final_game_ids(scoreboard).withColumnRenamed("game_id", id_col)
     return df.join(finals, id_col, "left_semi")
 
 
