@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from courtlake.llm.storage import materialize
-from courtlake.llm.tokens import WordIds
+from courtlake.llm.tokens import WordIds, kept
 from courtlake.llm.words import slices
 
 # Running totals are taken in two levels, so that no task sorts more than one row per GROUP.
@@ -30,7 +30,7 @@ def tokenize(documents: DataFrame, tokenizer_file: str, end_id: int, longest: in
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordIds(spec)
+        encoder = kept(WordIds, spec)
         for rows, texts in slices(batches):
             encoded = [ids + end for ids in encoder([text.decode() for text in texts])]
             cuts = [(i, at) for i, ids in enumerate(encoded) for at in range(0, len(ids) // 4, longest)]

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtlake.llm.tokens import TokenCounter, whole_tokens
+from courtlake.llm.tokens import TokenCounter, kept, whole_tokens
 from courtlake.llm.words import slices
 
 SCHEMA = "doc_id bigint, n_bytes bigint, n_tokens bigint, over_limit boolean"
@@ -29,7 +29,7 @@ def token_counts(documents: DataFrame, tokenizer_file: str, limit: int = 512) ->
     whole = whole_tokens(spec)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = TokenCounter(spec, whole)
+        counter = kept(TokenCounter, spec, whole)
         for rows, texts in slices(batches):
             found = counter([text.decode() for text in texts])
             yield pa.record_batch(

@@ -8,18 +8,36 @@ tokenizer's special strings go to the library whole.
 from __future__ import annotations
 
 import json
+import os
 import re
+import sys
 from itertools import chain
+from types import ModuleType
 
 import numpy as np
 from tokenizers import Tokenizer
 
-REMEMBERED = 700_000
+REMEMBERED = 400_000
 LONG_WORD = 200
 # White space as Unicode's White_Space property defines it.
 SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 
 
+def kept(kind: type, *settings):
+    """``kind(*settings)``, made once for each Python worker and kept for its later tasks.
+
+    Encoders know more words with each task, and the tokenizers library doesn't give back all memory
+    of a discarded tokenizer. Workers get this module's code anew with each task, so what they
+    keep is held by a module of its own.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
+    held = vars(sys.modules.setdefault("courtlake_worker", ModuleType("courtlake_worker")))
+    key = f"{kind.__name__} {hash(settings)}"
+    if key not in held:
+        held[key] = kind(*settings)
+    return held[key]
+
+
 def special_strings(spec: str) -> re.Pattern | None:
     """The special strings of a tokenizer file's content, as one pattern."""
     found = [re.escape(token["content"]) for token in json.loads(spec).get("added_tokens", [])]
@@ -90,7 +108,7 @@ class TokenCounter:
     STRETCH = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]")
     NEWLINE = "\n"
 
-    def __init__(self, spec: str, whole: list[str]):
+    def __init__(self, spec: str, whole: tuple[str, ...]):
         self.tokenizer = Tokenizer.from_str(spec)
         self.special = special_strings(spec)
         self.whole = dict.fromkeys(whole, 1)
@@ -133,7 +151,7 @@ class TokenCounter:
             self.known.update(zip(line, map(int, counts), strict=True))
 
 
-def whole_tokens(spec: str) -> list[str]:
+def whole_tokens(spec: str) -> tuple[str, ...]:
     """The vocabulary strings that, standing alone as a stretch of text, encode as exactly
     one token. Each is proven by encoding it."""
     tokenizer = Tokenizer.from_str(spec)
@@ -141,4 +159,4 @@ def whole_tokens(spec: str) -> list[str]:
     special = special_strings(spec)
     alone = [text for text in strings if TokenCounter.STRETCH.fullmatch(text) and not (special and special.search(text))]
     encoded = tokenizer.encode_batch_fast(alone, add_special_tokens=False)
-    return [text for text, found in zip(alone, encoded, strict=True) if len(found.ids) == 1]
+    return tuple(text for text, found in zip(alone, encoded, strict=True) if len(found.ids) == 1)
