@@ -1,7 +1,7 @@
 """Fast tokenizing with public tokenizer files: each distinct word is encoded once.
 
 Both encoders hand unknown words to the tokenizers library in one call per batch and
-remember the outcome, up to ``REMEMBERED`` words. Texts that hold one of the
+remember the outcome, up to ``remembered`` words. Texts that hold one of the
 tokenizer's special strings go to the library whole.
 """
 
@@ -17,7 +17,6 @@ from types import ModuleType
 import numpy as np
 from tokenizers import Tokenizer
 
-REMEMBERED = 400_000
 LONG_WORD = 200
 # White space as Unicode's White_Space property defines it.
 SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
@@ -49,6 +48,7 @@ class WordIds:
     unsigned 32-bit integers."""
 
     SEPARATOR = "\x00"
+    remembered = 400_000
 
     def __init__(self, spec: str):
         self.tokenizer = Tokenizer.from_str(spec)
@@ -76,9 +76,9 @@ class WordIds:
 
     def _learn(self, words: set[str]) -> None:
         """Encode the words joined into long lines, which takes the library half the time."""
-        if len(self.known) + len(words) > REMEMBERED:
+        if len(self.known) + len(words) > self.remembered:
             self.known = {"": b""}
-        plain = [word for word in words if self.SEPARATOR not in word and len(word) <= LONG_WORD][:REMEMBERED]
+        plain = [word for word in words if self.SEPARATOR not in word and len(word) <= LONG_WORD][: self.remembered]
         lines = [plain[i : i + 2000] for i in range(0, len(plain), 2000)]
         gap = f" {self.SEPARATOR} "
         for line, found in zip(
@@ -107,6 +107,7 @@ class TokenCounter:
 
     STRETCH = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]")
     NEWLINE = "\n"
+    remembered = 800_000
 
     def __init__(self, spec: str, whole: tuple[str, ...]):
         self.tokenizer = Tokenizer.from_str(spec)
@@ -134,9 +135,9 @@ class TokenCounter:
 
     def _learn(self, parts: set[str]) -> None:
         """Merge the stretches that aren't whole tokens, joined into long texts by newlines."""
-        if len(self.known) + len(parts) > REMEMBERED:
+        if len(self.known) + len(parts) > self.remembered:
             self.known = dict(self.whole)
-        plain = [part for part in parts if not part.isspace() and len(part) <= LONG_WORD][:REMEMBERED]
+        plain = [part for part in parts if not part.isspace() and len(part) <= LONG_WORD][: self.remembered]
         lines = [plain[i : i + 2000] for i in range(0, len(plain), 2000)]
         for line, found in zip(
             lines,
