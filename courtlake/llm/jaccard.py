@@ -26,7 +26,7 @@ WIDTH = 5
 SKETCH = 1 << 22
 SKETCH_PART = 1 << 16
 # Partners that a group is first compared with; all others follow where still needed.
-FIRST_PARTNERS = 6
+FIRST_PARTNERS = 4
 
 
 def texts_of(documents: DataFrame) -> DataFrame:
@@ -146,20 +146,33 @@ def verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def close_in_size(a: str, b: str, percent: int) -> Column:
-    """Whether two sets of these sizes can be similar enough."""
-    return 100 * F.least(a, b) >= percent * F.greatest(a, b)
+def with_reach(postings: DataFrame, percent: int) -> DataFrame:
+    """Adds ``reach``, the largest set that can be similar enough through this shingle, and
+    drops postings that reach no set at all.
 
+    A set shares no more than the shingles from this one on with a set that it first
+    meets here, so the further back a shingle stands, the smaller its partners must be.
+    """
+    rest = F.col("size") - F.col("place")
+    rows = postings.withColumn("reach", F.floor(rest * (100 + percent) / percent + 1e-6) - F.col("size"))
+    return rows.filter(100 * F.col("reach") >= percent * F.col("size"))
+
+
+def can_match(a: str, b: str) -> Column:
+    """Whether two postings (or the widest range of several) reach each other's sizes."""
+    return (F.col(f"{a}.size") <= F.col(f"{b}.reach")) & (F.col(f"{b}.size") <= F.col(f"{a}.reach"))
 
-def first_pairs(postings: DataFrame, leaders: DataFrame, percent: int) -> DataFrame:
-    """A few partners for each group: from each shared shingle one group picked by hash, those first that
-    are picked most often."""
-    pick = F.struct(F.xxhash64("token", "group").alias("dice"), F.col("group"), F.col("size"))
-    picked = postings.groupBy("token").agg(F.min(pick).alias("pick"))
+
+def first_pairs(postings: DataFrame, leaders: DataFrame) -> DataFrame:
+    """A few partners for each group: from each shared shingle the group with the fewest rarer
+    ones. Among edited copies of a text, that is the copy closest to all others."""
+    own = F.struct("place", F.xxhash64("group").alias("dice"), "group", "size", "reach")
+    picked = postings.groupBy("token").agg(F.min(own).alias("pick"))
     partners = (
-        postings.join(picked, "token")
-        .filter((F.col("group") != F.col("pick.group")) & close_in_size("size", "pick.size", percent))
-        .groupBy("group", F.col("pick.group").alias("partner"))
+        postings.select("token", own.alias("own"))
+        .join(picked, "token")
+        .filter((F.col("own.group") != F.col("pick.group")) & can_match("own", "pick"))
+        .groupBy(F.col("own.group").alias("group"), F.col("pick.group").alias("partner"))
         .count()
     )
     order = Window.partitionBy("group").orderBy(F.desc("count"), "partner")
@@ -169,39 +182,36 @@ def first_pairs(postings: DataFrame, leaders: DataFrame, percent: int) -> DataFr
     ).select("a", "b")
 
 
-def remaining_pairs(postings: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+def remaining_pairs(postings: DataFrame, members: DataFrame) -> DataFrame:
     """All pairs of sets from different components that could still be similar.
 
     ``members`` has key, group, size and component. Components that meet at a shingle are paired
-    first and only then expanded, so a large component costs no pairs within itself.
+    first, if any of their sets can match, and only then expanded. So a large
+    component costs no pairs within itself.
     """
-    rows = postings.drop("size").join(members, "group")
-    met = rows.select("token", "component").distinct()
-    shared = met.groupBy("token").count().filter(F.col("count") > 1).select("token")
-    met = met.join(shared, "token")
-    meetings = met.select("token", F.col("component").alias("one")).join(
-        met.select("token", F.col("component").alias("other")), "token"
-    ).filter(F.col("one") < F.col("other"))
+    rows = materialize(postings.join(members.select("group", "key", "component"), "group"))
+    widest = F.struct(F.min("size").alias("size"), F.max("reach").alias("reach"))
+    met = rows.groupBy("token", "component").agg(widest.alias("range"))
+    shared = rows.groupBy("token").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+    met = met.join(shared.filter(F.col("least") < F.col("most")).select("token"), "token")
+    meetings = met.select("token", F.col("component").alias("one"), F.col("range").alias("a_range")).join(
+        met.select("token", F.col("component").alias("other"), F.col("range").alias("b_range")), "token"
+    ).filter((F.col("one") < F.col("other")) & can_match("a_range", "b_range"))
 
     def side(name: str, component: str) -> DataFrame:
-        return rows.select(
-            "token", F.col("component").alias(component), F.col("key").alias(name), F.col("size").alias(f"size_{name}"), F.col("place").alias(f"place_{name}")
-        )
+        return rows.select("token", F.col("component").alias(component), F.struct("key", "size", "reach").alias(name))
 
-    # Shingles both sets can share at most: those before this one in either order, this one, and those after it.
-    most = (
-        F.least("place_a", "place_b") + 1 + F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b")) - 1
-    )
-    enough = (100 + percent) * most >= percent * (F.col("size_a") + F.col("size_b"))
     across = (
-        meetings.join(side("a", "one"), ["token", "one"])
+        meetings.select("token", "one", "other")
+        .join(side("a", "one"), ["token", "one"])
         .join(side("b", "other"), ["token", "other"])
-        .filter(close_in_size("size_a", "size_b", percent) & enough)
+        .filter(can_match("a", "b"))
+        .select(F.col("a.key").alias("a"), F.col("b.key").alias("b"))
     )
     own = members.select("group", F.col("key").alias("a"), F.col("component").alias("one")).join(
         members.select("group", F.col("key").alias("b"), F.col("component").alias("other")), "group"
     ).filter(F.col("one") < F.col("other"))
-    return across.select("a", "b").unionByName(own.select("a", "b")).distinct()
+    return across.unionByName(own.select("a", "b")).distinct()
 
 
 def labelled(members: DataFrame, links: DataFrame) -> DataFrame:
@@ -229,16 +239,17 @@ def similar_documents(documents: DataFrame, percent: int = 75) -> DataFrame:
     leaders = members.groupBy("group").agg(F.min("key").alias("leader"))
     held = filled.filter(F.size("tokens") > 0).select("key", "group", "size", "tokens", "places", "text")
     held = materialize(held.dropDuplicates(["key"]))  # equal sets, so any of their texts will do
-    postings = materialize(
+    postings = (
         held.join(leaders.select(F.col("leader").alias("key")), "key", "left_semi")
         .select("group", "size", F.explode(F.arrays_zip("tokens", "places")).alias("at"))
         .select("group", "size", F.col("at.tokens").alias("token"), F.col("at.places").alias("place"))
     )
+    postings = materialize(with_reach(postings, percent))
     texts = held.select("key", "text")
     within = members.join(leaders, "group").filter(F.col("key") != F.col("leader")).select(F.col("key").alias("a"), F.col("leader").alias("b"))
-    first = materialize(first_pairs(postings, leaders, percent).unionByName(within).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    first = materialize(first_pairs(postings, leaders).unionByName(within).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     links = materialize(verified(first, texts, percent))
-    rest = remaining_pairs(postings, labelled(members, links), percent)
+    rest = remaining_pairs(postings, labelled(members, links))
     rest = rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().join(first, ["a", "b"], "left_anti")
     links = links.unionByName(materialize(verified(rest, texts, percent)))
     components = labelled(members, links).select("key", "component")
