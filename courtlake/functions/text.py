@@ -44,11 +44,12 @@ def full_name(first: Column | str, family: Column | str) -> Column:
 def record_part(record: Column | str, index: int) -> Column:
     """Wins (``index`` 1) or losses (2) of a ``W-L`` record, as a bigint.
 
-    NULL when the record is NULL, has no dash, or the part is not an integer.
+    NULL when the record is NULL, has no dash, or either part is not an integer.
     """
     r = F.col(record) if isinstance(record, str) else record
-    part = F.trim(F.split_part(r, F.lit("-"), F.lit(index)))
-    return F.when(F.instr(r, "-") > 0, F.when(part.rlike("^[+]?[0-9]+$"), part.try_cast("long")))
+    wins, losses = (F.trim(F.split_part(r, F.lit("-"), F.lit(i))).try_cast("long") for i in (1, 2))
+    readable = r.rlike("^ *[+]?[0-9]+ *- *[+]?[0-9]+ *(-|$)")
+    return F.when(readable & wins.isNotNull() & losses.isNotNull(), wins if index == 1 else losses)
 
 
 def month_key(date: Column | str) -> Column:

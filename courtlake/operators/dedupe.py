@@ -1,39 +1,31 @@
 """Keep-first deduplication that stays cheap under skew.
 
-"Keep the row with the smallest ``seq`` per key" is expressed as an
-aggregation of ``min(struct(seq, ...))`` instead of a ``row_number`` window.
-The aggregation is combined map-side, so a key repeated millions of times
-(a retried file landing over and over) is collapsed before the shuffle
-instead of being sorted inside a single task.  Rows that share a ``seq`` are
-exact copies, so the minimum struct is the first row.
+"Keep the row with the smallest ``seq`` per key" is one aggregation, combined map-side:
+a key repeated millions of times (a retried file landing over and over) is
+collapsed before the shuffle. Each column is an aggregate of its own, so a query
+that needs three columns reads, sorts and shuffles only those.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def keep_first(df: DataFrame, key: Sequence[str], order: Sequence[str] = ("seq",)) -> DataFrame:
-    """One row per ``key``: the row that is smallest in ``order``, then in the
-    remaining columns (a total order, so the choice is deterministic)."""
-    key = list(key)
-    order = list(order)
-    rest = [c for c in df.columns if c not in key and c not in order]
-    first = df.groupBy(*key).agg(F.min(F.struct(*order, *rest)).alias("_first"))
-    return first.select(*key, *[F.col(f"_first.{c}").alias(c) for c in order + rest]).select(
-        *df.columns
-    )
+    """One row per ``key``: the smallest in ``order``. Rows of a key that are equal in
+    ``order`` must be copies, as landed rows with one ``seq`` are."""
+    return _keep(df, key, order, F.min_by)
 
 
 def keep_last(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """One row per ``key``: the row that is largest in ``order``."""
-    key = list(key)
-    order = list(order)
-    rest = [c for c in df.columns if c not in key and c not in order]
-    last = df.groupBy(*key).agg(F.max(F.struct(*order, *rest)).alias("_last"))
-    return last.select(*key, *[F.col(f"_last.{c}").alias(c) for c in order + rest]).select(
-        *df.columns
-    )
+    """One row per ``key``: the largest in ``order``, of rows that differ in it."""
+    return _keep(df, key, order, F.max_by)
+
+
+def _keep(df: DataFrame, key: Sequence[str], order: Sequence[str], choose: Callable[..., Column]) -> DataFrame:
+    by = F.col(order[0]) if len(order) == 1 else F.struct(*order)
+    rest = [choose(c, by).alias(c) for c in df.columns if c not in key]
+    return df.groupBy(*key).agg(*rest).select(*df.columns)

@@ -9,19 +9,18 @@ from pyspark.sql import functions as F
 def attach_team(df: DataFrame, team_info: DataFrame, on: str, attrs: dict[str, str]) -> DataFrame:
     """Left-join team attributes by team code.
 
-    ``attrs`` maps a ``team_info`` column to its output name.  The team
-    dimension holds one row per league team, a size bounded by the number of
-    competitions, so it is broadcast and the fact side never shuffles for it.
+    ``attrs`` maps a ``team_info`` column to its output name.  Spark broadcasts
+    the team dimension as long as it is small.
     """
     side = team_info.select(
         F.col("team").alias(on), *[F.col(src).alias(dst) for src, dst in attrs.items()]
     )
-    return df.join(F.broadcast(side), on, "left")
+    return df.join(side, on, "left")
 
 
 def league_codes(team_info: DataFrame) -> DataFrame:
     """The league's team codes, for semi-joins that keep league teams only."""
-    return F.broadcast(team_info.select("team").distinct())
+    return team_info.select("team").distinct()
 
 
 def only_league(df: DataFrame, team_info: DataFrame, *cols: str) -> DataFrame:

@@ -220,11 +220,8 @@ def load_game_summaries_extended(
 # -- shots -----------------------------------------------------------------
 
 def game_teams(box_scores: DataFrame, team_info: DataFrame) -> DataFrame:
-    """League teams of each loaded game with their ids; guest clubs drop out.
-
-    ``team_info`` holds one row per league team, so it is broadcast.
-    """
-    teams = F.broadcast(team_info.select("team", "team_id"))
+    """League teams of each loaded game with their ids; guest clubs drop out."""
+    teams = team_info.select("team", "team_id")
     return box_scores.select("game_id", "team").distinct().join(teams, "team", "inner").select(
         "game_id", "team", "team_id"
     )

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from courtlake.functions import mean_rounded, ratio_rounded, round_half_away, safe_divide
 from courtlake.functions.numeric import tenths, thousandths
 from courtlake.operators.dims import attach_team
-from courtlake.operators.sequence import HOT_ROWS, trailing
+from courtlake.operators.sequence import CHUNK, trailing
 
 STINT = ["player_name", "player_id", "team"]
 COUNT_STATS = ["pts", "reb", "ast", "stl", "blk", "tov", "fgm", "fga", "fg3m", "fg3a", "ftm", "fta"]
@@ -113,7 +113,7 @@ def player_advanced_stats(
         {"team_id": "team_id", "team_name": "team_name", "logo_url": "team_logo_url"},
     )
     ratings = team_season.select("team_id", "possessions", "def_rating")
-    base = base.join(F.broadcast(ratings), "team_id", "left")
+    base = base.join(ratings, "team_id", "left")
 
     c = F.col
     gp = c("games_played").cast("double")
@@ -227,22 +227,20 @@ def player_rolling_averages(
     box: DataFrame,
     sizes: Sequence[int] = (5, 10, 15),
     series: str = "player_name",
-    hot_rows: int = HOT_ROWS,
+    chunk: int = CHUNK,
 ) -> DataFrame:
     """Trailing means of points, rebounds and assists at every player game.
 
     A series is every line sharing ``series`` (by default the player name, so
     it spans trades; NULL names form one series), ordered by date, game id and
     player id; each mean covers the current line and up to ``n - 1`` lines
-    before it.  Series longer than ``hot_rows`` lines are evaluated in chunks
-    so that no single task holds a whole series (see
-    ``courtlake.operators.sequence``).
+    before it.  Series are evaluated in chunks of ``chunk`` lines, so that no
+    single task holds a whole series (see ``courtlake.operators.sequence``).
     """
     frames = {f"rolling_{n}_{x}": (x, n) for n in sizes for x in ("pts", "reb", "ast")}
     base = box.select(*STINT, "game_date", "game_id", "pts", "reb", "ast")
-    order = [F.col("game_date").asc(), F.col("game_id").asc(), F.col("player_id").asc()]
     return trailing(
-        base, [series], order, frames,
+        base, series, "game_date", ["game_id", "player_id"], frames,
         lambda c, w: mean_rounded(F.sum(c).over(w), F.count(c).over(w), 1),
-        hot_rows,
+        chunk,
     )

@@ -21,7 +21,6 @@ from courtlake.functions import (
 )
 from courtlake.operators.dims import only_league
 from courtlake.operators.picking import descending, pick_first
-from courtlake.operators.sequence import HOT_ROWS, ordered_positions
 
 # -- primary stint ---------------------------------------------------------
 
@@ -210,23 +209,18 @@ def player_game_log(
     results: DataFrame,
     player_ids: Iterable[int] | None = None,
     page_size: int = 10,
-    hot_rows: int = HOT_ROWS,
 ) -> DataFrame:
     """Each player's box lines with the opponent, newest first, numbered from
-    0 and split into pages of ``page_size``.  Row numbers come from
-    ``ordered_positions`` and line counts from an aggregation, so a player
-    with very many lines is not numbered inside a single task."""
+    0 and split into pages of ``page_size``.  A player has one line per game, so
+    a window holds a career at most."""
     if player_ids is not None:
         box = box.filter(F.col("player_id").isin(list(player_ids)))
     opponents = results.select("game_id", "team", "opponent")
     lines = box.join(opponents, ["game_id", "team"], "left").select(*GAME_LOG_COLUMNS)
     order = [F.col("game_date").desc(), F.col("game_id").asc(), F.col("opponent").asc_nulls_first()]
-    numbered = ordered_positions(lines, ["player_id"], order, hot_rows).withColumn(
-        "row_number", F.col("_pos").cast("long")
-    )
-    counts = lines.groupBy("player_id").agg(F.count(F.lit(1)).alias("_rows"))
-    numbered = numbered.join(counts, "player_id")
-    return numbered.select(
+    player = Window.partitionBy("player_id")
+    numbered = lines.withColumn("row_number", F.row_number().over(player.orderBy(*order)).cast("long") - 1)
+    return numbered.withColumn("_rows", F.count(F.lit(1)).over(player)).select(
         *GAME_LOG_COLUMNS,
         "row_number",
         F.floor(F.col("row_number") / page_size).cast("long").alias("page"),
@@ -296,9 +290,11 @@ def player_shots(
         df = df.filter(F.col("shot_made") == 0)
     elif view != "All":
         raise ValueError(f"view must be All, Made or Missed, not {view!r}")
-    return df.select(
+    # The keys after the date spread a busy day over many tasks.
+    clock = ["period", F.desc("minutes_remaining"), F.desc("seconds_remaining")]
+    return df.orderBy("game_date", "game_id", "player_id", *clock, "loc_x", "loc_y").select(
         "player_id", "loc_x", "loc_y", "shot_made", "shot_zone_basic", "shot_type", "game_date"
-    ).orderBy("game_date")
+    )
 
 
 def _listed_players(spark: SparkSession, shots: DataFrame, player_ids: Iterable[int] | None) -> DataFrame:
@@ -437,7 +433,7 @@ def team_profile(
     ratings = _ratings_by_name(team_season).select(
         "team_name", "off_rating", "def_rating", "net_rating", "pace", "pie", "efg_pct"
     )
-    return base.join(adv, "team", "left").join(F.broadcast(ratings), "team_name", "left").select(
+    return base.join(adv, "team", "left").join(ratings, "team_name", "left").select(
         "team", "team_name", "conference", "division", "logo_url", "record", "win_pct",
         "avg_pts", "avg_pts_allowed", "avg_point_diff", "fg_pct", "fg3_pct", "ft_pct",
         "avg_pts_paint", "avg_pts_fast_break", "avg_bench_points", "avg_pts_second_chance",
@@ -556,7 +552,7 @@ def compare_team_ratings(
     ratings = _ratings_by_name(team_season).select(
         "team_name", *[s for s, _ in RATING_COMPARISON]
     )
-    values = named.join(F.broadcast(ratings), "team_name", "inner").drop("team_name")
+    values = named.join(ratings, "team_name", "inner").drop("team_name")
     wanted = only_league(pairs, team_info, "team_a", "team_b").filter(
         F.col("team_a") != F.col("team_b")
     )

@@ -1,133 +1,60 @@
-"""Ordered positions and trailing frames that stay parallel under skew.
-
-A window ``partitionBy(g).orderBy(...)`` puts every row of a group into one
-task.  That is fine for a player's games, but some groups can be huge: all
-players without a family name share a NULL display name, and a rolling series
-follows the name.  Here a group is *hot* when it has more than ``hot_rows``
-rows.  Hot groups are handled without a per-group task:
-
-1. ``repartitionByRange(group, order...)`` spreads a hot group over many
-   partitions in its own order; after ``sortWithinPartitions`` the rows of a
-   partition are consecutive in that order, so ``monotonically_increasing_id``
-   numbers them locally.
-2. Per ``(group, partition)`` the row count is aggregated (a table with at most
-   one row per partition and group) and a running sum over partitions turns it
-   into the offset of each partition's first row: position = offset + local
-   number.
-3. Trailing frames are evaluated per chunk of ``hot_rows`` positions, with the
-   ``frame - 1`` rows before the chunk copied in as a halo, so every frame is
-   complete and every task is bounded.
-
-Normal groups keep the plain window.  The list of hot groups has at most
-``rows / hot_rows`` entries, so it is collected and used as a filter; when it
-is empty the plan is just the plain window.
+"""Trailing frames over ordered series of any length.
+
+A window over a whole series puts all its rows into one task, and a series can hold a
+large part of a table: every player without a family name shares a NULL name. So each
+row first gets its position in its series, from the number of rows on earlier
+dates and its place within the date. Frames are then taken in chunks of positions,
+with the rows just before a chunk copied into it. Every series takes this way,
+whatever its length.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-HOT_ROWS = 1_000_000
-_KEY = "_group_key"
+CHUNK = 10_000
 
 
-def group_key(group: Sequence[str]) -> Column:
-    """A non-null surrogate of the group columns (NULL is a group value)."""
-    parts = []
-    for c in group:
-        parts += [F.col(c).isNull().cast("string"), F.coalesce(F.col(c).cast("string"), F.lit(""))]
-    return F.to_json(F.array(*parts))
-
-
-def split_hot(df: DataFrame, hot_rows: int) -> tuple[DataFrame, DataFrame | None]:
-    """Rows of normal groups and rows of hot groups (by ``_group_key``).
-
-    The hot keys are found with one aggregation and brought to the driver:
-    there are at most ``rows / hot_rows`` of them, so the list is bounded.
-    Without hot groups the plan stays a plain window (``None`` is returned for
-    the hot rows).
-    """
-    counted = df.groupBy(_KEY).count().filter(F.col("count") > hot_rows).select(_KEY)
-    keys = [r[0] for r in counted.collect()]
-    if not keys:
-        return df, None
-    hot = F.col(_KEY).isin(keys)
-    return df.filter(~hot), df.filter(hot)
-
-
-def hot_positions(df: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """Adds ``_pos``, the 0-based position of each row in its group under
-    ``order`` (which must be a total order within a group)."""
-    sort = [F.col(_KEY).asc(), *order]
-    ordered = df.repartitionByRange(*sort).sortWithinPartitions(*sort)
-    ids = ordered.withColumn("_mid", F.monotonically_increasing_id())
-    ids = ids.withColumn("_part", F.shiftright("_mid", 33)).withColumn(
-        "_local", F.col("_mid") - F.shiftleft(F.col("_part"), 33)
-    )
-    blocks = ids.groupBy(_KEY, "_part").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_first")
-    )
-    before = Window.partitionBy(_KEY).orderBy("_part")
-    offsets = blocks.withColumn("_before", F.sum("_n").over(before) - F.col("_n"))
-    placed = ids.join(offsets, [_KEY, "_part"])
-    return placed.withColumn(
-        "_pos", F.col("_before") + F.col("_local") - F.col("_first")
-    ).drop("_mid", "_part", "_local", "_n", "_first", "_before")
-
-
-def ordered_positions(
-    df: DataFrame, group: Sequence[str], order: Sequence[Column], hot_rows: int = HOT_ROWS
-) -> DataFrame:
-    """Adds ``_pos`` (0-based ``row_number`` within ``group`` under ``order``)."""
-    keyed = df.withColumn(_KEY, group_key(group))
-    normal, hot = split_hot(keyed, hot_rows)
-    w = Window.partitionBy(_KEY).orderBy(*order)
-    plain = normal.withColumn("_pos", F.row_number().over(w) - 1)
-    if hot is None:
-        return plain.drop(_KEY)
-    return plain.unionByName(hot_positions(hot, order)).drop(_KEY)
+def with_positions(df: DataFrame, series: str, date: str, order: Sequence[str]) -> DataFrame:
+    """Adds ``_series`` (never NULL) and ``_position``, the place of each row in its
+    series by ``date`` and then ``order``, from 0."""
+    rows = df.withColumn("_series", F.coalesce(F.concat(F.lit("="), F.col(series).cast("string")), F.lit("~")))
+    dates = rows.groupBy("_series", date).agg(F.count(F.lit(1)).alias("_lines"))
+    earlier = Window.partitionBy("_series").orderBy(date).rowsBetween(Window.unboundedPreceding, -1)
+    dates = dates.select("_series", date, F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_earlier"))
+    within = Window.partitionBy("_series", date).orderBy(*order)
+    placed = rows.join(dates, ["_series", date])
+    return placed.withColumn("_position", F.col("_earlier") + F.row_number().over(within) - 1).drop("_earlier")
 
 
 def trailing(
     df: DataFrame,
-    group: Sequence[str],
-    order: Sequence[Column],
+    series: str,
+    date: str,
+    order: Sequence[str],
     frames: dict[str, tuple[str, int]],
-    build,
-    hot_rows: int = HOT_ROWS,
+    build: Callable[[str, WindowSpec], Column],
+    chunk: int = CHUNK,
 ) -> DataFrame:
-    """Trailing-frame aggregates within ordered groups.
+    """Trailing-frame aggregates within ordered series.
 
-    ``frames`` maps an output name to ``(column, n)``: a frame of the current
-    row and up to ``n - 1`` rows before it.  ``build(column, window)`` returns
-    the output expression for one frame.
+    ``frames`` maps an output name to ``(column, n)``: a frame of the current row and up
+    to ``n - 1`` rows before it. ``build(column, window)`` returns the output expression for
+    one frame. ``date`` is never NULL.
     """
-    keyed = df.withColumn(_KEY, group_key(group))
-    normal, hot = split_hot(keyed, hot_rows)
-    base = Window.partitionBy(_KEY).orderBy(*order)
-    plain = normal.select(
-        *df.columns,
-        *[build(c, base.rowsBetween(1 - n, Window.currentRow)).alias(name) for name, (c, n) in frames.items()],
-    )
-    if hot is None:
-        return plain
-    halo_rows = max(n for _, n in frames.values()) - 1
-    placed = hot_positions(hot, order).withColumn("_chunk", F.floor(F.col("_pos") / hot_rows))
-    own = placed.withColumn("_halo", F.lit(False))
-    # a row is copied into every later chunk that starts within halo_rows of it
-    reach = F.floor((F.col("_pos") + halo_rows) / hot_rows)
-    halo = (
-        placed.filter(reach > F.col("_chunk"))
-        .withColumn("_chunk", F.explode(F.sequence(F.col("_chunk") + 1, reach)))
-        .withColumn("_halo", F.lit(True))
-    )
-    chunked = Window.partitionBy(_KEY, "_chunk").orderBy("_pos")
-    spread = own.unionByName(halo).select(
+    before = max(n for _, n in frames.values()) - 1
+    placed = with_positions(df, series, date, order)
+    own = F.floor(F.col("_position") / chunk)
+    last = F.floor((F.col("_position") + before) / chunk)
+    copied = placed.withColumn("_own", own).withColumn("_chunk", F.explode(F.sequence(own, last)))
+    window = Window.partitionBy("_series", "_chunk").orderBy("_position")
+    framed = copied.select(
         *df.columns,
-        "_halo",
-        *[build(c, chunked.rowsBetween(1 - n, Window.currentRow)).alias(name) for name, (c, n) in frames.items()],
+        "_own",
+        "_chunk",
+        *[build(column, window.rowsBetween(1 - n, Window.currentRow)).alias(name) for name, (column, n) in frames.items()],
     )
-    return plain.unionByName(spread.filter(~F.col("_halo")).drop("_halo"))
+    return framed.filter(F.col("_own") == F.col("_chunk")).drop("_own", "_chunk")

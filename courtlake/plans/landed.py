@@ -45,8 +45,6 @@ def run_folder(spark: SparkSession, job: str) -> str:
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for job output")
-    if base.startswith("file:"):
-        base = base[len("file:"):]
     return os.path.join(base, "courtlake-runs", f"{job}-{uuid.uuid4().hex}")
 
 

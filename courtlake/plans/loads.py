@@ -35,12 +35,15 @@ SEASON_START = dt.date(2025, 10, 21)
 SEASON_END = dt.date(2026, 4, 12)
 
 
-def _dated(df: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    return df.filter(F.col("game_date").between(F.lit(start), F.lit(end)))
+def _dated(df: DataFrame, start: dt.date | None, end: dt.date | None) -> DataFrame:
+    if start is not None:
+        df = df.filter(F.col("game_date") >= F.lit(start))
+    return df if end is None else df.filter(F.col("game_date") <= F.lit(end))
 
 
-def fact_batches(feeds: Feeds, start: dt.date, end: dt.date) -> dict[str, DataFrame]:
-    """The three fact loads restricted to ``start <= game_date <= end``.
+def fact_batches(feeds: Feeds, start: dt.date | None = None, end: dt.date | None = None) -> dict[str, DataFrame]:
+    """The three fact loads restricted to ``start <= game_date <= end``; a side
+    left out is open.
 
     The date filter is applied to the landed feeds first, so it reaches the
     Parquet scan; every feed row of a game carries the game's date, so this
@@ -121,12 +124,12 @@ def load_fact_table(
     root: str,
     warehouse: str,
     table: str,
-    start: dt.date = SEASON_START,
-    end: dt.date = SEASON_END,
+    start: dt.date | None = None,
+    end: dt.date | None = None,
 ) -> DataFrame:
-    """Append one fact table's new games for ``[start, end]`` (read with the
-    declared feed schemas; games already stored are skipped; empty input
-    writes nothing) and return the stored table."""
+    """Append one fact table's new games, of all dates or of ``[start, end]`` (read with
+    the declared feed schemas; games already stored are skipped; empty input
+    writes nothing), and return the stored table."""
     batch = fact_batches(Feeds(spark, root), start, end)[table]
     path = os.path.join(warehouse, table)
     append_new_games(batch, path)
@@ -171,7 +174,8 @@ def build_dimensions(spark: SparkSession, root: str, warehouse: str, season: str
     dimension is built from the stored box scores, so run it after the
     facts.  An empty input keeps the old table."""
     feeds = Feeds(spark, root)
-    box = read_table(spark, os.path.join(warehouse, BOX_SCORES))
+    path = os.path.join(warehouse, BOX_SCORES)
+    box = read_table(spark, path) if table_exists(spark, path) else fact_batches(feeds)[BOX_SCORES].limit(0)
     written = {}
     written[PLAYER_INFO] = replace_table(
         loading.build_player_info(box, feeds.bio), os.path.join(warehouse, PLAYER_INFO)

@@ -18,6 +18,10 @@ from pyspark.sql.types import StructType
 from courtlake.operators.loading import new_games_only, new_keys_only
 
 
+# What Spark reports for a folder that is absent or holds no table yet.
+MISSING = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Scan a stored table; ``schema`` pins the column types when given."""
     reader = spark.read
@@ -31,8 +35,10 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).schema
         return True
-    except AnalysisException:
-        return False
+    except AnalysisException as error:
+        if error.getCondition() in MISSING:
+            return False
+        raise
 
 
 def append_new_games(

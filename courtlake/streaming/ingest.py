@@ -14,8 +14,8 @@ Each micro-batch is handled in ``foreachBatch``:
 2. The games the batch touches are *reconciled*: their staged rows are loaded
    with the batch loaders (final games only, readable minutes, smallest
    ``seq`` per natural key) and appended to the fact tables when their natural
-   key is new.  The staged rows are found with a semi-join on
-   ``(game_date, game_id)``, so Spark prunes staged date partitions.
+   key is new.  The staged rows are found by game id, in the date partitions
+   that hold those games.
 
 A game's lines count once the game has a final scoreboard poll, wherever that
 poll lands: a scoreboard batch reconciles the games it finalises.  Since
@@ -101,13 +101,17 @@ class Ingest:
         return os.path.join(self.warehouse, name)
 
     def _scoped(self, df: DataFrame, scope: DataFrame, id_col: str) -> DataFrame:
-        keys = scope.select("game_date", F.col("game_id").alias(id_col))
-        return df.join(F.broadcast(keys), ["game_date", id_col], "left_semi")
+        """The rows of the games in ``scope``, whatever date they landed under. Their dates are
+        looked up first, so that only those partitions are read in full."""
+        ids = scope.select(F.col("game_id").alias(id_col))
+        found = df.select("game_date", id_col).join(ids, id_col, "left_semi").select("game_date").distinct()
+        dates = [row.game_date for row in found.collect()]
+        return df.filter(F.col("game_date").isin(dates)).join(ids, id_col, "left_semi")
 
     def reconcile(self, scope: DataFrame, tables: tuple[str, ...] = (BOX_SCORES, GAME_SUMMARY, SHOT_CHARTS)) -> None:
-        """Load the staged rows of the games in ``scope`` (columns
-        ``game_date``, ``game_id``) into ``tables``."""
-        scope = scope.select("game_date", "game_id").distinct().persist()
+        """Load the staged rows of the games in ``scope`` (column
+        ``game_id``) into ``tables``."""
+        scope = scope.select("game_id").distinct().persist()
         try:
             if scope.isEmpty():
                 return
@@ -161,7 +165,7 @@ class Ingest:
             touched = batch
             if feed == "scoreboard_feed":
                 touched = batch.filter(F.col("gameStatus") == loading.FINAL)
-            self.reconcile(touched.select("game_date", F.col(id_col).alias("game_id")), tables)
+            self.reconcile(touched.select(F.col(id_col).alias("game_id")), tables)
 
         return handle
 
@@ -181,6 +185,10 @@ class Ingest:
             query.awaitTermination()
 
     def box_scores(self) -> DataFrame:
+        """The stored box scores; no rows while no game was final."""
+        if not table_exists(self.spark, self._table(BOX_SCORES)):
+            feeds = [self.spark.createDataFrame([], FEEDS[name]) for name in ("box_score_feed", "scoreboard_feed")]
+            return loading.load_box_scores(*feeds)
         return read_table(self.spark, self._table(BOX_SCORES)).select(*loading.BOX_COLUMNS)
 
 
@@ -210,4 +218,8 @@ def stream_team_records(
     snapshot is replaced after every micro-batch.  Returns the snapshot."""
     job = Ingest(spark, landing, warehouse, checkpoint, keep_team_records=True, **options)
     job.run(["scoreboard_feed", "box_score_feed"])
-    return read_table(spark, os.path.join(warehouse, TEAM_RECORDS))
+    path = os.path.join(warehouse, TEAM_RECORDS)
+    if not table_exists(spark, path):
+        directory = spark.read.schema(FEEDS["team_directory"]).parquet(os.path.join(landing, "team_directory.parquet"))
+        return team_records_from_box(job.box_scores(), loading.build_team_info(directory))
+    return read_table(spark, path)

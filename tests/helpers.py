@@ -1,30 +1,9 @@
-"""Comparing Spark results with DuckDB results."""
+"""Comparing result rows."""
 
 from __future__ import annotations
 
 import datetime as dt
 import math
-import os
-
-import duckdb
-
-FEEDS = [
-    "scoreboard_feed", "box_score_feed", "game_summary_feed", "game_info_feed",
-    "line_score_feed", "shot_feed", "player_bio_feed", "team_directory", "team_season_feed",
-    "standings_feed",
-]
-
-
-def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for feed in FEEDS:
-        path = os.path.join(root, f"{feed}.parquet")
-        con.execute(f"CREATE VIEW {feed} AS SELECT * FROM read_parquet('{path}')")
-    cur = con.execute(sql)
-    cols = [d[0] for d in cur.description]
-    return cols, cur.fetchall()
-
 
 def _norm(v):
     if isinstance(v, float):
@@ -52,4 +31,4 @@ def diff_rows(left: list[tuple], right: list[tuple], limit: int = 5) -> str:
     a, b = Counter(left), Counter(right)
     only_a = list((a - b).elements())[:limit]
     only_b = list((b - a).elements())[:limit]
-    return f"only in spark: {only_a}\nonly in oracle: {only_b}"
+    return f"only in spark: {only_a}\nonly in expected: {only_b}"

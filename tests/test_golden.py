@@ -10,7 +10,9 @@ import datetime as dt
 
 import pytest
 
+from courtlake.functions.text import record_part
 from courtlake.operators import loading, players, reports, teams
+from courtlake.operators import shots as shot_views
 from courtlake.sources import schemas
 
 D1, D2 = dt.date(2025, 10, 22), dt.date(2025, 11, 2)
@@ -113,3 +115,41 @@ def test_compare_gap(spark, tables):
     assert (got["avg_pts"].better, got["avg_pts"].gap_a, got["avg_pts"].gap_b) == ("A", "+20.0%", "-20.0%")
     assert (got["wins"].gap_a, got["wins"].gap_b) == ("+0.0%", "-0.0%")
     assert got["avg_blk"].better is None or got["avg_blk"].value_a != got["avg_blk"].value_b
+
+
+def test_consistency_by_hand(spark):
+    """Ten games of 10 and 20 points in turn, 2 rebounds each, and no assists but one."""
+    lines = [(1, "Ann One", "AAA", 10 + 10 * (i % 2), 2, 10 if i == 0 else 0) for i in range(10)]
+    lines += [(2, "Bo Two", "BBB", 5, 5, 5)] * 9  # one game short
+    box = spark.createDataFrame(lines, "player_id long, player_name string, team string, pts long, reb long, ast long")
+    (row,) = players.player_consistency(box).collect()
+    assert (row.player_id, row.games_played, row.avg_pts, row.avg_reb, row.avg_ast) == (1, 10, 15.0, 2.0, 1.0)
+    assert (row.var_pts, row.std_pts, row.cv_pts) == (27.78, 5.27, 0.351)  # 250 / 9
+    assert (row.var_reb, row.std_reb, row.cv_reb) == (0.0, 0.0, 0.0)
+    assert (row.var_ast, row.std_ast, row.cv_ast) == (10.0, 3.16, 3.162)  # 90 / 9
+
+
+def test_shot_views_by_hand(spark):
+    """Eight shots of one team: four at the rim (three made), three from the left corner (one made), one heave."""
+    rim, corner, heave = ("Restricted Area", "2PT"), ("Left Corner 3", "3PT"), ("Backcourt", "3PT")
+    shots = [(*rim, 1, 1), (*rim, 2, 1), (*rim, 2, 1), (*rim, None, 0), (*corner, 22, 1), (*corner, 23, 0), (*corner, 23, 0), (*heave, 60, 0)]
+    rows = [("0000000001", D1, "AAA", zone, "Center", "any", kind, distance, made) for zone, kind, distance, made in shots]
+    table = spark.createDataFrame(
+        rows,
+        "game_id string, game_date date, team string, shot_zone_basic string, shot_zone_area string, "
+        "shot_zone_range string, shot_type string, shot_distance int, shot_made int",
+    )
+    zones = {r.shot_zone_basic: (r.attempts, r.makes, r.fg_pct, r.avg_distance) for r in shot_views.team_shot_zones(table).collect()}
+    assert zones == {"Restricted Area": (4, 3, 0.75, 1.7), "Left Corner 3": (3, 1, 0.333, 22.7), "Backcourt": (1, 0, 0.0, 60.0)}
+    (row,) = shot_views.team_shot_distribution(table).collect()
+    assert (row.pct_restricted_area, row.pct_corner_3_left, row.pct_midrange) == (50.0, 37.5, 0.0)
+    assert (row.total_attempts, row.total_makes, row.overall_fg_pct) == (8, 4, 0.5)
+    games = {r.shot_zone_basic: (r.game_id, r.attempts, r.makes, r.fg_pct) for r in shot_views.game_shot_zones(table).collect()}
+    assert games["Left Corner 3"] == ("0000000001", 3, 1, 0.333)
+
+
+def test_records_need_two_readable_sides(spark):
+    texts = ["41-12", " 7 - 3 ", "41-x", "x-12", "41", "--", None]
+    rows = spark.createDataFrame([(text,) for text in texts], "record string")
+    found = [tuple(r) for r in rows.select(record_part("record", 1), record_part("record", 2)).collect()]
+    assert found == [(41, 12), (7, 3)] + [(None, None)] * 5

@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from courtlake.operators import audit, loading
-from courtlake.plans import loads
+from courtlake.plans import landed, loads
 from courtlake.plans.league import League
 from courtlake.plans.views import publish_views
 from courtlake.sources.feeds import Feeds
@@ -144,3 +146,20 @@ def test_daily_update_defaults_to_yesterday(spark, scratch):
     out = loads.daily_update(spark, data_dir(ROOT), scratch).collect()
     assert len(out) == 3 and all(r.rows_added == 0 and r.games_added == 0 for r in out)
     assert not os.path.exists(os.path.join(scratch, "box_scores"))
+
+
+def test_loads_take_every_date(spark, scratch):
+    """A game a year before the season is stored like any other."""
+    root = data_dir("sf0.001")
+    for name in os.listdir(root):
+        os.symlink(os.path.join(root, name), os.path.join(scratch, name))
+    game = None
+    for feed, key in (("scoreboard_feed", "gameId"), ("box_score_feed", "gameId"), ("game_summary_feed", "gameId"), ("shot_feed", "game_id")):
+        rows = pq.read_table(os.path.join(root, f"{feed}.parquet"))
+        table = rows.to_pandas()
+        game = game or table[table.gameStatus == 3].gameId.iloc[0]
+        table.loc[table[key] == game, "game_date"] = dt.date(2024, 11, 1)
+        os.unlink(os.path.join(scratch, f"{feed}.parquet"))
+        pq.write_table(pa.Table.from_pandas(table, rows.schema, preserve_index=False), os.path.join(scratch, f"{feed}.parquet"))
+    for load in (landed.load_box_scores, landed.load_game_summaries, landed.load_shot_charts):
+        assert load(spark, scratch).filter("game_date = date'2024-11-01'").count() > 0

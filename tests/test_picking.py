@@ -31,7 +31,8 @@ SCHEMA = "k1 string, k2 int, seq int, value int, label string"
 
 
 def test_keep_first_matches_brute_force(spark):
-    rows = made_up_rows(1)
+    # What has the same key and seq is a copy.
+    rows = [(k1, k2, seq, seq % 7 or None, f"label {seq % 5}") for k1, k2, seq, _, _ in made_up_rows(1)]
     got = [tuple(r) for r in keep_first(spark.createDataFrame(rows, SCHEMA), ["k1", "k2"]).collect()]
 
     def order(r):

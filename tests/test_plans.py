@@ -52,8 +52,29 @@ def test_date_restricted_load_pushes_the_date_into_scans(spark):
         assert "PushedFilters: [IsNotNull(game_date), GreaterThanOrEqual(game_date," in text, name
 
 
-def test_box_scan_reads_only_needed_columns(spark):
-    lg = landed._league(spark, data_dir("sf0.001"))
-    text = plan_text(lg.player_season_highs)
-    schemas = [line for line in text.splitlines() if line.startswith("ReadSchema:") and "gameId" in line]
-    assert schemas and all("position" not in line and "landed_at" not in line for line in schemas)
+def scanned(df, column: str) -> list[set[str]]:
+    """The columns of every scan that reads ``column``."""
+    schemas = [line.partition("struct<")[2].rstrip(">").split(",") for line in plan_text(df).splitlines() if line.startswith("ReadSchema:")]
+    found = [{field.split(":")[0] for field in schema} for schema in schemas]
+    return [columns for columns in found if column in columns]
+
+
+def test_scans_read_only_needed_columns(spark):
+    league = landed._league(spark, data_dir("sf0.001"))
+    line = {"seq", "gameId", "personId", "teamTricode", "minutes"}
+    assert scanned(league.game_teams, "minutes") == [line]
+    shot = {"seq", "game_id", "team_id", "player_id", "period", "minutes_remaining", "seconds_remaining", "loc_x", "loc_y"}
+    assert scanned(league.team_shot_distribution, "loc_x") == [shot | {"shot_zone_basic", "shot_made_flag"}]
+    counts = {"points", "reboundsTotal", "assists", "steals", "blocks", "fieldGoalsMade", "threePointersMade", "freeThrowsMade"}
+    assert scanned(league.player_season_highs, "minutes") == [line | counts | {"firstName", "familyName"}]
+
+
+@pytest.mark.parametrize("name", ["team_records", "player_advanced_stats", "team_profile", "compare_team_ratings"])
+def test_no_broadcast_is_forced(spark, name):
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        assert "BroadcastHashJoin" not in plan_text(getattr(landed, name)(spark, data_dir("sf0.001")))
+    finally:
+        spark.conf.set(setting, before)

@@ -3,12 +3,14 @@ into files, batches and restarts."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from courtlake.plans.league import League
-from courtlake.streaming.ingest import Ingest, team_records_from_box
+from courtlake.streaming.ingest import Ingest, ingest_stream, team_records_from_box
 from courtlake.sources.tables import read_table
 from tests.conftest import data_dir
 from tests.helpers import normalize
@@ -88,3 +90,22 @@ def test_retried_landing_changes_nothing(spark, scratch):
     after = {name: rows(read_table(spark, os.path.join(warehouse, name)))
              for name in ("box_scores", "game_summary", "shot_charts")}
     assert after == before
+
+
+def test_late_final_under_another_date(spark, scratch):
+    """The final poll of a game lands after its box lines, under the next day's date."""
+    root, landing = data_dir("sf0.001"), os.path.join(scratch, "landing")
+    land(root, landing, 0, 1)
+    path = os.path.join(landing, "scoreboard_feed-000.parquet")
+    polls = pq.read_table(path).to_pandas()
+    game = polls[polls.gameStatus == 3].gameId.iloc[0]
+    late = polls[(polls.gameId == game) & (polls.gameStatus == 3)].copy()
+    late["game_date"] = late["game_date"] + dt.timedelta(days=1)
+    schema = pq.read_schema(path)
+    pq.write_table(pa.Table.from_pandas(polls[polls.gameStatus != 3], schema, preserve_index=False), path)
+    folders = os.path.join(scratch, "warehouse"), os.path.join(scratch, "checkpoint")
+    assert ingest_stream(spark, landing, *folders).collect() == []
+    pq.write_table(pa.Table.from_pandas(late, schema, preserve_index=False), os.path.join(landing, "scoreboard_feed-001.parquet"))
+    stored = ingest_stream(spark, landing, *folders)
+    expected = League.from_feeds(spark, root).box_scores.filter(f"game_id = '{game}'")
+    assert rows(stored) == rows(expected) and expected.count() > 0
