@@ -95,11 +95,11 @@ def pack(
     queue = ["queue", "unnamed"]
     blocks = sizes.groupBy(*queue, "block").agg(F.sum("length").alias("size"))
     blocks = blocks.withColumn("earlier", before(F.col("size"), queue, ["block"])).drop("size")
-    grants = _grants(sizes, shares, length * sequences_per_window)
+    # Joined to the few blocks, not to the segments, of which one source can hold a large part.
+    blocks = blocks.join(_grants(sizes, shares, length * sequences_per_window), queue)
     served = (
         sizes.withColumn("end", before(F.col("length"), [*queue, "block"], ["segment"]) + F.col("length"))
         .join(blocks, [*queue, "block"])
-        .join(grants, queue)
         .withColumn("end", F.col("end") + F.col("earlier"))
         .withColumn("window", F.when(F.col("grant") > 0, F.ceil(F.col("end") / F.col("grant"))).otherwise(F.lit(1 << 62)))
         .select("segment", "window", "length", *queue, "end")
