@@ -111,3 +111,13 @@ def test_repeated_passages_of_copies(spark):
     left = {row.doc_id: row.text for row in remove_repeats(rows).collect()}
     assert left[0] == base and 2 not in left and left[3] == texts[3]
     assert remove_repeats(rows.limit(0)).collect() == []
+
+
+def test_repeated_passages_inside_a_document(spark):
+    """A document that holds another one's passage twice loses both; one that repeats a line is aligned once."""
+    passage, line = prose(3, 60), " ".join([prose(4, 12)] * 30)
+    texts = [f"{prose(10, 80)} {passage}", f"{passage} {prose(11, 90)} {passage} {prose(12, 70)}", line, f"{prose(13, 40)} {line}"]
+    left = {row.doc_id: row.text for row in remove_repeats(documents(spark, texts)).collect()}
+    assert left[0] == texts[0] and left[2] == line
+    assert left[1].split() == f"{prose(11, 90)} {prose(12, 70)}".split()
+    assert left[3].split() == prose(13, 40).split()
