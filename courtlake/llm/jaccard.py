@@ -102,8 +102,8 @@ def shared_shingles(texts: DataFrame, levels: np.ndarray, percent: int) -> np.nd
 
 def document_sets(texts: DataFrame, levels: np.ndarray, shared: np.ndarray, percent: int) -> DataFrame:
     """Each document's set: size, key (equal for equal sets), group (equal for equal size and
-    prefix), the shared shingles of its prefix and, if it has any, its text."""
-    schema = "doc_id bigint, size bigint, key bigint, group bigint, tokens array<bigint>, places array<int>, text string"
+    prefix) and the shared shingles of its prefix."""
+    schema = "doc_id bigint, size bigint, key bigint, group bigint, tokens array<bigint>, places array<int>"
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, found in slices(batches):
@@ -118,7 +118,6 @@ def document_sets(texts: DataFrame, levels: np.ndarray, shared: np.ndarray, perc
                     pa.array([fingerprint(first, len(s)) for first, s in zip(firsts, sets, strict=True)], pa.int64()),
                     pa.array([first[at].view(np.int64) for first, at in zip(firsts, places, strict=True)], pa.list_(pa.int64())),
                     pa.array([at.astype(np.int32) for at in places], pa.list_(pa.int32())),
-                    pa.array([text.decode() if len(at) else None for text, at in zip(found, places, strict=True)], pa.string()),
                 ],
                 names=[field.split()[0] for field in schema.split(", ")],
             )
@@ -126,8 +125,23 @@ def document_sets(texts: DataFrame, levels: np.ndarray, shared: np.ndarray, perc
     return texts.mapInArrow(describe, schema)
 
 
-def verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+def texts_of_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """A text for each set key in the pairs (key, text), read anew from the documents: few
+    have a candidate, so this moves far less than carrying every text along."""
+    wanted = key_filter(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct())
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, found in slices(batches):
+            keys = np.array([fingerprint(s, 0) for s in shingle_sets(found)], dtype=np.int64)
+            yield pa.record_batch([pa.array(keys), rows.column("text")], names=["key", "text"]).filter(pa.array(passing(wanted, keys)))
+
+    known = texts.select("text").dropna().mapInArrow(pick, "key bigint, text string")
+    return materialize(known.dropDuplicates(["key"]))  # equal sets, so any of their texts will do
+
+
+def verified(pairs: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of set keys whose texts are at least ``percent`` similar."""
+    texts = texts_of_pairs(pairs, documents)
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, left in slices(batches, "left"):
@@ -237,20 +251,19 @@ def similar_documents(documents: DataFrame, percent: int = 75) -> DataFrame:
     filled = sets.filter(F.col("size") > 0)
     members = materialize(filled.groupBy("key").agg(F.min("group").alias("group"), F.min("size").alias("size")))
     leaders = members.groupBy("group").agg(F.min("key").alias("leader"))
-    held = filled.filter(F.size("tokens") > 0).select("key", "group", "size", "tokens", "places", "text")
-    held = materialize(held.dropDuplicates(["key"]))  # equal sets, so any of their texts will do
+    held = filled.filter(F.size("tokens") > 0).select("key", "group", "size", "tokens", "places").dropDuplicates(["key"])
     postings = (
         held.join(leaders.select(F.col("leader").alias("key")), "key", "left_semi")
         .select("group", "size", F.explode(F.arrays_zip("tokens", "places")).alias("at"))
         .select("group", "size", F.col("at.tokens").alias("token"), F.col("at.places").alias("place"))
     )
     postings = materialize(with_reach(postings, percent))
-    texts = held.select("key", "text")
     within = members.join(leaders, "group").filter(F.col("key") != F.col("leader")).select(F.col("key").alias("a"), F.col("leader").alias("b"))
     first = materialize(first_pairs(postings, leaders).unionByName(within).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     links = materialize(verified(first, texts, percent))
     rest = remaining_pairs(postings, labelled(members, links))
-    rest = rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().join(first, ["a", "b"], "left_anti")
+    rest = rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    rest = materialize(rest.join(first, ["a", "b"], "left_anti"))
     links = links.unionByName(materialize(verified(rest, texts, percent)))
     components = labelled(members, links).select("key", "component")
     named = filled.select("key", "doc_id").join(components, "key")
