@@ -1,11 +1,11 @@
-"""Accounting for landed box-score lines the load does not keep."""
+"""Accounting for landed box-score lines the load does not keep, and for feeds that never landed."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtlake.operators.loading import classify_box_lines
+from courtlake.operators.loading import FINAL, classify_box_lines
 
 REJECTED_COLUMNS = [
     "seq", "game_date", "gameId", "teamTricode", "personId", "minutes", "points", "landed_at",
@@ -78,3 +78,33 @@ def missing_lines(full: DataFrame, stored: DataFrame) -> DataFrame:
     return full.join(stored_games, "game_id", "left_semi").join(
         stored_keys, ["game_id", "player_id"], "left_anti"
     ).select(*full.columns)
+
+
+def refetch_list(
+    scoreboard: DataFrame, box_feed: DataFrame, summary_feed: DataFrame, shot_feed: DataFrame, team_directory: DataFrame
+) -> DataFrame:
+    """Every final game's team for which a box score, game summary or shot chart never landed.
+
+    A game's date and teams come from its first final poll. Any landed row counts, whatever it
+    holds. Only the league's teams are asked for shots. The feeds are reduced to one row per
+    game and team before they are compared.
+    """
+    finals = scoreboard.filter(F.col("gameStatus") == FINAL).groupBy(F.col("gameId").alias("game_id")).agg(
+        F.min(F.struct("seq", "game_date", "homeTeamTricode", "awayTeamTricode")).alias("first")
+    )
+    codes = F.array_distinct(F.array("first.homeTeamTricode", "first.awayTeamTricode"))
+    due = finals.select("first.game_date", "game_id", F.explode(codes).alias("team")).filter(F.col("team").isNotNull())
+
+    def landed(feed: DataFrame) -> DataFrame:
+        return feed.select(F.col("gameId").alias("game_id"), F.col("teamTricode").alias("team")).distinct()
+
+    def missing(rows: DataFrame, table: str) -> DataFrame:
+        return rows.select("game_date", "game_id", "team", F.lit(table).alias("table_name"))
+
+    shots_due = due.join(team_directory.select("team", "team_id"), "team")
+    without_shots = shots_due.join(shot_feed.select("game_id", "team_id").distinct(), ["game_id", "team_id"], "left_anti")
+    return (
+        missing(due.join(landed(box_feed), ["game_id", "team"], "left_anti"), "box_scores")
+        .unionByName(missing(due.join(landed(summary_feed), ["game_id", "team"], "left_anti"), "game_summary"))
+        .unionByName(missing(without_shots, "shot_charts"))
+    )

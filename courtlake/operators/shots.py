@@ -1,11 +1,13 @@
-"""Shot views: zone breakdowns per team and per game."""
+"""Shot views: zone breakdowns per team and per game, and the quality of each shot."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from courtlake.functions import mean_rounded, ratio_rounded
+from courtlake.operators.loading import SHOT_KEY
 
 ZONE_KEYS = ["shot_zone_basic", "shot_zone_area", "shot_zone_range", "shot_type"]
 
@@ -64,3 +66,39 @@ def game_shot_zones(shots: DataFrame) -> DataFrame:
         "game_id", "game_date", "team", *ZONE_KEYS, "attempts", "makes",
         ratio_rounded("makes", "attempts", 3).alias("fg_pct"),
     )
+
+
+def shot_quality(shots: DataFrame, weight: float = 20.0) -> DataFrame:
+    """How likely each shot was to go in, judged by the shots of all other games.
+
+    The chance is the share made among shots of the same type, refined by zone and distance, then
+    by action and the last seconds of the clock. Each step counts the step before it
+    as ``weight`` further shots, so rare kinds of shots stay near the wider group's share. A game's own
+    shots are taken out of every count. Missing attributes form groups of their own.
+    """
+    kinds = {
+        "kind": F.coalesce("shot_type", F.lit("")),
+        "zone": F.coalesce("shot_zone_basic", F.lit("")),
+        "band": F.coalesce(F.floor(F.col("shot_distance") / 3), F.lit(-1)),
+        "action": F.coalesce("action_type", F.lit("")),
+        "late": (F.col("minutes_remaining") == 0) & (F.col("seconds_remaining") < 3),
+    }
+    levels = [["kind"], ["kind", "zone", "band"], list(kinds)]
+    described = shots.select(*SHOT_KEY, "team", "shot_made", *[value.alias(name) for name, value in kinds.items()])
+    rows = described.repartition("game_id")  # serves the windows of all levels
+    for i, level in enumerate(levels):
+        game = Window.partitionBy("game_id", *level)
+        rows = rows.withColumn(f"own_{i}", F.count("*").over(game)).withColumn(f"own_made_{i}", F.sum("shot_made").over(game))
+    chance = F.lit(0.5)
+    for i, level in enumerate(levels):
+        totals = described.groupBy(*level).agg(F.count("*").alias(f"all_{i}"), F.sum("shot_made").alias(f"made_{i}"))
+        rows = rows.join(totals, level)
+        others, made = F.col(f"all_{i}") - F.col(f"own_{i}"), F.col(f"made_{i}") - F.col(f"own_made_{i}")
+        chance = (made + weight * chance) / (others + weight)
+    worth = F.when(F.col("kind") == "3PT Field Goal", 3).otherwise(2)
+    return rows.select(
+        *SHOT_KEY, "team", "shot_made",
+        (worth * F.col("shot_made")).cast("int").alias("points"),
+        chance.alias("make_probability"),
+        (worth * chance).alias("expected_points"),
+    )

@@ -71,6 +71,11 @@ def load_box_scores(spark: SparkSession, root: str) -> DataFrame:
     return loads.load_fact_table(spark, root, folder, BOX_SCORES)
 
 
+def load_all_seasons(spark: SparkSession, root: str) -> DataFrame:
+    """Write the player lines of every season, labelled with season, competition and stage, and return them."""
+    return loads.load_all_seasons(spark, root, run_folder(spark, "load_all_seasons"))
+
+
 def load_game_summaries(spark: SparkSession, root: str) -> DataFrame:
     """Write the game_summary table (per-team measures of final games, new games only) and return it."""
     folder = run_folder(spark, "load_game_summaries")
@@ -139,6 +144,12 @@ def rejected_box_lines(spark: SparkSession, root: str) -> DataFrame:
     return loads.quarantine_rejected_lines(spark, root, run_folder(spark, "rejected_box_lines"))
 
 
+def refetch_list(spark: SparkSession, root: str) -> DataFrame:
+    """Final games' teams whose box score, game summary or shot chart never landed."""
+    feeds = Feeds(spark, root)
+    return audit.refetch_list(feeds.scoreboard, feeds.box, feeds.summary, feeds.shots, feeds.team_directory)
+
+
 def repair_partial_games(spark: SparkSession, root: str, cutoff: dt.datetime = REPAIR_CUTOFF) -> DataFrame:
     """Store the box lines a load run at ``cutoff`` would have stored, then
     append the lines of those games that landed later, and return them."""
@@ -190,6 +201,11 @@ def player_efficiency(spark: SparkSession, root: str) -> DataFrame:
     return _league(spark, root).player_efficiency
 
 
+def player_careers(spark: SparkSession, root: str) -> DataFrame:
+    """Every player's regular seasons, one row each, and a career row over all of them."""
+    return _league(spark, root).player_careers
+
+
 # -- team and shot views -----------------------------------------------------
 
 def team_game_results(spark: SparkSession, root: str) -> DataFrame:
@@ -252,6 +268,11 @@ def game_shot_zones(spark: SparkSession, root: str) -> DataFrame:
     return _league(spark, root).game_shot_zones
 
 
+def shot_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Each shot's chance to go in, learned from other games, and the points to expect from it."""
+    return _league(spark, root).shot_quality
+
+
 # -- player reports ------------------------------------------------------------
 
 def primary_player_averages(spark: SparkSession, root: str) -> DataFrame:
@@ -370,6 +391,11 @@ def conference_standings(spark: SparkSession, root: str) -> DataFrame:
     return reports.conference_standings(_league(spark, root).standings)
 
 
+def standings_history(spark: SparkSession, root: str) -> DataFrame:
+    """Conference standings after every game date, worked out from results."""
+    return _league(spark, root).standings_history
+
+
 def team_options(spark: SparkSession, root: str) -> DataFrame:
     """Sorted league team names for a picker."""
     lg = _league(spark, root)

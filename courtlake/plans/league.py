@@ -13,7 +13,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtlake.operators import loading, players, reports, shots, teams
+from courtlake.operators import loading, players, reports, seasons, shots, teams
 from courtlake.sources.feeds import Feeds
 from courtlake.sources.tables import read_table
 
@@ -206,6 +206,24 @@ class League:
     def game_shot_zones(self) -> DataFrame:
         return shots.game_shot_zones(self.shot_charts)
 
+    @cached_property
+    def shot_quality(self) -> DataFrame:
+        return shots.shot_quality(self.shot_charts)
+
+    # -- several seasons ---------------------------------------------------
+
+    @cached_property
+    def all_season_lines(self) -> DataFrame:
+        return seasons.all_season_lines(self.box_scores, self.feeds.past_box, self.feeds.schedule)
+
+    @cached_property
+    def player_careers(self) -> DataFrame:
+        return seasons.player_careers(self.all_season_lines)
+
+    @cached_property
+    def standings_history(self) -> DataFrame:
+        return seasons.standings_history(self.league_team_game_results, self.feeds.schedule, self.team_info)
+
     # -- primary stints ----------------------------------------------------
 
     @cached_property

@@ -28,8 +28,9 @@ from courtlake.plans.league import (
 )
 from courtlake.plans.views import publish_views
 from courtlake.sources.feeds import Feeds
-from courtlake.sources.tables import append_new_games, read_table, replace_table, table_exists
+from courtlake.sources.tables import append_new_games, append_rows, not_stored, read_table, replace_table, table_exists
 
+ALL_SEASONS = "all_season_box_scores"
 FACT_TABLES = [BOX_SCORES, GAME_SUMMARY, SHOT_CHARTS]
 SEASON_START = dt.date(2025, 10, 21)
 SEASON_END = dt.date(2026, 4, 12)
@@ -130,12 +131,23 @@ def load_fact_table(
     """Append one fact table's new games, of all dates or of ``[start, end]`` (read with
     the declared feed schemas; games already stored are skipped; empty input
     writes nothing), and return the stored table."""
-    batch = fact_batches(Feeds(spark, root), start, end)[table]
-    path = os.path.join(warehouse, table)
-    append_new_games(batch, path)
+    return _appended(fact_batches(Feeds(spark, root), start, end)[table], os.path.join(warehouse, table), "game_date")
+
+
+def _appended(batch: DataFrame, path: str, partition_by: str) -> DataFrame:
+    """Append the batch's new games and return the stored table."""
+    spark = batch.sparkSession
+    append_rows(not_stored(batch, path), path, partition_by)
     if not table_exists(spark, path):
         return batch.limit(0)
-    return read_table(spark, path).select(*batch.columns)
+    return read_table(spark, path, batch.schema).select(*batch.columns)
+
+
+def load_all_seasons(spark: SparkSession, root: str, warehouse: str) -> DataFrame:
+    """Append the new games of every season to the labelled player-game table, partitioned by
+    season, and return it. A rerun adds nothing."""
+    lines = League.from_feeds(spark, root).all_season_lines
+    return _appended(lines, os.path.join(warehouse, ALL_SEASONS), "season")
 
 
 def replace_dimension(spark: SparkSession, root: str, warehouse: str, table: str, season: str = loading.SEASON) -> DataFrame:

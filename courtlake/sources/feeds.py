@@ -18,6 +18,8 @@ from courtlake.sources import schemas
 FEEDS = {
     "scoreboard_feed": schemas.SCOREBOARD,
     "box_score_feed": schemas.BOX_SCORE,
+    "past_box_feed": schemas.BOX_SCORE,
+    "schedule_feed": schemas.SCHEDULE,
     "game_summary_feed": schemas.GAME_SUMMARY,
     "game_info_feed": schemas.GAME_INFO,
     "line_score_feed": schemas.LINE_SCORE,
@@ -69,6 +71,14 @@ class Feeds:
     def box(self) -> DataFrame:
         return self.feed("box_score_feed")
 
+    @property
+    def past_box(self) -> DataFrame:
+        return self.feed("past_box_feed")
+
+    @property
+    def schedule(self) -> DataFrame:
+        return self.feed("schedule_feed")
+
     @property
     def summary(self) -> DataFrame:
         return self.feed("game_summary_feed")

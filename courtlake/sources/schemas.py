@@ -94,6 +94,11 @@ TEAM_SEASON = _schema(
     "ts_pct double, pace double, pace_per40 double, poss long, pie double"
 )
 
+SCHEDULE = _schema(
+    "seq long, game_id string, season string, competition string, stage string, game_date date, "
+    "home_team_id long, away_team_id long, landed_at timestamp"
+)
+
 # The standings feed is wide and its column set varies between snapshots, so
 # it is read with the file's own schema and projected tolerantly afterwards.
 STANDINGS = None

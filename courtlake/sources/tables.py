@@ -41,6 +41,24 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         raise
 
 
+def not_stored(batch: DataFrame, path: str, natural_key: Sequence[str] | None = None) -> DataFrame:
+    """The rows of games that the table does not hold yet; with ``natural_key``, the
+    rows whose key it does not hold."""
+    if not table_exists(batch.sparkSession, path):
+        return batch
+    stored = read_table(batch.sparkSession, path)
+    return new_keys_only(batch, stored, list(natural_key)) if natural_key else new_games_only(batch, stored)
+
+
+def append_rows(rows: DataFrame, path: str, partition_by: str = "game_date") -> None:
+    """Append to a partitioned table.
+
+    Range partitioning with the game as second key gives each writer a contiguous run of partitions, so
+    one is written by few tasks (few files), and a hot one is still split between writers by game.
+    """
+    rows.repartitionByRange(partition_by, "game_id").write.mode("append").partitionBy(partition_by).parquet(path)
+
+
 def append_new_games(
     batch: DataFrame,
     path: str,
@@ -63,15 +81,7 @@ def append_new_games(
     statistics and writing share one evaluation; a lost cached block is
     recomputed from the same file listing, so it cannot skip itself.
     """
-    spark = batch.sparkSession
-    new = batch
-    if table_exists(spark, path):
-        stored = read_table(spark, path)
-        if natural_key:
-            new = new_keys_only(new, stored, list(natural_key))
-        else:
-            new = new_games_only(new, stored)
-    new = new.persist(StorageLevel.MEMORY_AND_DISK)
+    new = not_stored(batch, path, natural_key).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         stats = (
             new.groupBy(*stats_by)
@@ -83,11 +93,7 @@ def append_new_games(
         )
         stats = [row.asDict() for row in stats if row["rows_added"] > 0]
         if stats:
-            # Range partitioning on (date, game) gives each writer a contiguous
-            # run of dates, so a date is written by few tasks (few files), and
-            # a hot date is still split between writers by game.
-            ranged = new.repartitionByRange(partition_by, "game_id")
-            ranged.write.mode("append").partitionBy(partition_by).parquet(path)
+            append_rows(new, path, partition_by)
         return stats
     finally:
         new.unpersist()
