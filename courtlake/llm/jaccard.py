@@ -30,9 +30,13 @@ FIRST_PARTNERS = 4
 
 
 def texts_of(documents: DataFrame) -> DataFrame:
-    """Ids and texts, A-Z lower-cased."""
-    lower = F.translate(F.col("text").cast("string"), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    return documents.select(F.col("doc_id").cast("bigint"), lower.alias("text"))
+    """Ids and texts alone, in their expected types."""
+    return documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+
+
+def sets_of(texts: list[bytes]) -> list[np.ndarray]:
+    """The texts' shingles, with A-Z lower-cased (``bytes.lower`` leaves all other letters alone)."""
+    return shingle_sets([text.lower() for text in texts])
 
 
 def frequency_levels(texts: DataFrame) -> np.ndarray:
@@ -47,7 +51,7 @@ def frequency_levels(texts: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(SKETCH, dtype=np.uint8)
         for _, found in slices(batches):
-            for shingles in shingle_sets(found):
+            for shingles in sets_of(found):
                 bucket = (shingles & np.uint64(SKETCH - 1)).astype(np.int64)
                 counts[bucket] += counts[bucket] < 255
         parts = [counts[i : i + SKETCH_PART] for i in range(0, SKETCH, SKETCH_PART)]
@@ -88,7 +92,7 @@ def shared_shingles(texts: DataFrame, levels: np.ndarray, percent: int) -> np.nd
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, found in slices(batches):
-            sets = [s for s in shingle_sets(found) if len(s)]
+            sets = [s for s in sets_of(found) if len(s)]
             firsts = [prefix(s, levels, percent) for s in sets]
             tokens = np.concatenate([np.zeros(0, dtype=np.uint64), *firsts])
             keys = np.array([fingerprint(s, 0) & 0x7FFFFFFF for s in sets], dtype=np.int32)
@@ -107,7 +111,7 @@ def document_sets(texts: DataFrame, levels: np.ndarray, shared: np.ndarray, perc
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, found in slices(batches):
-            sets = shingle_sets(found)
+            sets = sets_of(found)
             firsts = [prefix(s, levels, percent) if len(s) else s for s in sets]
             places = [np.flatnonzero(passing(shared, first)) for first in firsts]
             yield pa.record_batch(
@@ -132,7 +136,7 @@ def texts_of_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, found in slices(batches):
-            keys = np.array([fingerprint(s, 0) for s in shingle_sets(found)], dtype=np.int64)
+            keys = np.array([fingerprint(s, 0) for s in sets_of(found)], dtype=np.int64)
             yield pa.record_batch([pa.array(keys), rows.column("text")], names=["key", "text"]).filter(pa.array(passing(wanted, keys)))
 
     known = texts.select("text").dropna().mapInArrow(pick, "key bigint, text string")
@@ -147,7 +151,7 @@ def verified(pairs: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
         for rows, left in slices(batches, "left"):
             right = [text.encode() for text in rows.column("right").to_pylist()]
             kept = []
-            for a, b in zip(shingle_sets(left), shingle_sets(right), strict=True):
+            for a, b in zip(sets_of(left), sets_of(right), strict=True):
                 both = len(np.intersect1d(a, b, assume_unique=True))
                 kept.append(100 * both >= percent * (len(a) + len(b) - both))
             yield pa.record_batch([rows.column("a"), rows.column("b")], names=["a", "b"]).filter(pa.array(kept, pa.bool_()))
