@@ -121,3 +121,21 @@ def test_repeated_passages_inside_a_document(spark):
     assert left[0] == texts[0] and left[2] == line
     assert left[1].split() == f"{prose(11, 90)} {prose(12, 70)}".split()
     assert left[3].split() == prose(13, 40).split()
+
+
+def test_repeated_passages_with_inserted_and_missing_words(spark):
+    """Near copies whose words are shifted are found whole, from a short passage to a long document."""
+    passage, base = prose(21, 60).split(" "), prose(22, 1200).split(" ")
+    inserted = [word for i, word in enumerate(base) for word in ([f"new{i}", word] if i % 40 == 20 else [word])]
+    missing = [word for i, word in enumerate(base) if i % 50 != 30]
+    texts = [
+        [*prose(30, 90).split(" "), *passage],
+        [*prose(31, 40).split(" "), *passage[:30], "new", *passage[30:], *prose(32, 50).split(" ")],
+        [*passage[:25], *passage[26:], *prose(33, 80).split(" ")],
+        base,
+        inserted,
+        missing,
+    ]
+    found = {row.doc_id: row for row in repeated_passages(documents(spark, [" ".join(words) for words in texts])).collect()}
+    places = {i: (row.start_word, row.n_words, row.component_id) for i, row in found.items()}
+    assert places == {0: (90, 60, 0), 1: (40, 61, 0), 2: (0, 59, 0), 3: (0, 1200, 3), 4: (0, len(inserted), 3), 5: (0, len(missing), 3)}
