@@ -127,7 +127,11 @@ def measure(documents: DataFrame, weights: np.ndarray) -> DataFrame:
 
 
 def quality_rules(
-    documents: DataFrame, labels: DataFrame, trusted_documents: int = 20_000, trusted_rejected: float = 0.01
+    documents: DataFrame,
+    labels: DataFrame,
+    trusted_documents: int = 20_000,
+    trusted_rejected: float = 0.01,
+    named_by: str = "doc_id",
 ) -> DataFrame:
     """Judge every document by counted rules and by its likeness to trusted documents.
 
@@ -141,7 +145,8 @@ def quality_rules(
     Trusted are up to ``trusted_documents`` documents that ``labels`` (doc_id, quality,
     toxic) calls good and not toxic; corpus counts cover all documents. Without
     trusted documents, only the counted rules reject. A null or empty text fails them.
-    Repeated rows are judged each.
+    Repeated rows are judged each. The result's doc_id is taken from the column ``named_by``, for
+    tables whose own ids are missing or shared.
     """
     trusted = trusted_ids(labels, trusted_documents)
     weights = gram_weights(documents, trusted)
@@ -149,4 +154,5 @@ def quality_rules(
     scores = measure(known, weights).filter(~F.col("base_failed"))
     threshold = scores.agg(F.percentile("score", F.lit(trusted_rejected))).first()[0]
     passes = F.lit(True) if threshold is None else F.col("score") >= F.lit(threshold)
-    return measure(documents, weights).withColumn("kept", ~F.col("base_failed") & passes)
+    named = documents.select(F.col(named_by).alias("doc_id"), "text")
+    return measure(named, weights).withColumn("kept", ~F.col("base_failed") & passes)
