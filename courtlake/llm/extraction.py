@@ -141,10 +141,10 @@ def main_node(root: Node) -> Node:
     while id(path[-1]) in parents:
         path.append(parents[id(path[-1])])
     threshold = min(node.density for node in path)
-    for parent in path[1:]:
+    for inner, parent in zip(path, path[1:], strict=False):
         if best.tag in ("article", "main"):
             break
-        beside = [node for node in parent.elements() if node is not best and not node.skipped and node.chars]
+        beside = [node for node in parent.elements() if node is not inner and not node.skipped and node.chars]
         if any(node.density >= threshold for node in beside) or any(isinstance(part, str) and part.strip() for part in parent.parts):
             best = parent
     return best

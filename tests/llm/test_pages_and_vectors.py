@@ -33,6 +33,13 @@ def test_main_text_of_broken_markup():
     assert main_text("<div>" * 3000 + "deep") == "deep"
 
 
+def test_main_text_beside_unmarked_links():
+    """Without an article or main element, a block of links stays out at every level above it."""
+    links = "".join(f"<li><a href=/{i}>Other page number {i}</a></li>" for i in range(12))
+    page = f"<html><body><div><div>{ARTICLE}</div><div><ul>{links}</ul></div></div></body></html>"
+    assert main_text(page).split("\n") == [f"Paragraph {i} has some plain text and <more> of it." for i in range(6)]
+
+
 def test_extract_odd_pages(spark):
     rows = [(1, "u", None), (2, None, ""), (3, "u", "<p>x</p>"), (3, "u", "<p>x</p>"), (None, "u", "<nav>m</nav>")]
     found = extract(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
