@@ -88,7 +88,8 @@ def nearest(vectors: DataFrame, k: int = 5, every: int = 50) -> DataFrame:
     dealt into blocks by hash, each pair of blocks is searched as one group, and the blocks'
     bests are merged. Ties go to the smaller ``vec_id``; a row with the query's own id is no
     candidate; vectors of another dimension than the query's don't compare with it.
-    Components are floored after scaling by 256; vectors that are null or
+    A query id that several rows have is searched once, with the smallest of their vectors; as
+    candidates, repeated rows count each. Components are floored after scaling by 256; vectors that are null or
     hold nulls or non-finite numbers take no part. Returns query_id, rank, vec_id, score.
     """
     whole = whole_vectors(vectors)
@@ -105,6 +106,8 @@ def nearest(vectors: DataFrame, k: int = 5, every: int = 50) -> DataFrame:
 
     queries = (
         whole.filter(F.col("vec_id") % every == 0)
+        .groupBy("vec_id")
+        .agg(F.min("vector").alias("vector"))
         .withColumn("query_block", dealt(query_blocks))
         .withColumn("vector_block", every_block(vector_blocks))
     )

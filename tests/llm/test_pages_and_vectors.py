@@ -78,3 +78,11 @@ def test_nearest_vectors(spark):
     found = {tuple(row) for row in nearest(rows.filter("vec_id is null or vec_id != 650")).collect()}
     assert found == expected
     assert nearest(rows.limit(0)).collect() == []
+
+
+def test_nearest_vectors_of_repeated_queries(spark):
+    """A query that stands in several rows has each of its neighbours once."""
+    vectors = [(i, [float(i), 1.0]) for i in range(1, 12)]
+    rows = spark.createDataFrame([*vectors, (50, [1.0, 0.0]), (50, [1.0, 0.0])], "vec_id bigint, embedding array<double>")
+    found = sorted(tuple(row) for row in nearest(rows).collect())
+    assert found == [(50, rank, 12 - rank, 256 * 256 * (12 - rank)) for rank in range(1, 6)]
