@@ -139,3 +139,16 @@ def test_repeated_passages_with_inserted_and_missing_words(spark):
     found = {row.doc_id: row for row in repeated_passages(documents(spark, [" ".join(words) for words in texts])).collect()}
     places = {i: (row.start_word, row.n_words, row.component_id) for i, row in found.items()}
     assert places == {0: (90, 60, 0), 1: (40, 61, 0), 2: (0, 59, 0), 3: (0, 1200, 3), 4: (0, len(inserted), 3), 5: (0, len(missing), 3)}
+
+
+def test_repeated_passages_of_common_phrases(spark):
+    """A passage made of phrases that many other documents have too is found in the only two that have it whole."""
+    passage = prose(40, 50).split(" ")
+
+    def phrases(seed):
+        return " ".join(f"{' '.join(passage[i : i + 12])} {prose(1000 * seed + i, 6)}" for i in range(seed % 8, 50, 8))
+
+    texts = [phrases(i) for i in range(60)]
+    texts[30], texts[31] = f"{prose(41, 40)} {' '.join(passage)}", f"{' '.join(passage)} {prose(42, 40)}"
+    found = {row.doc_id: row for row in repeated_passages(documents(spark, texts)).collect()}
+    assert {i: (row.start_word, row.n_words, row.component_id) for i, row in found.items()} == {30: (40, 50, 30), 31: (0, 50, 30)}
