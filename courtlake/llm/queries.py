@@ -11,7 +11,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtlake.llm import extraction, hosts, jaccard, language, mixing, packing, passages, quality, token_counts, topk
+from courtlake.llm import (
+    decontamination,
+    extraction,
+    hosts,
+    jaccard,
+    language,
+    mixing,
+    packing,
+    passages,
+    quality,
+    ranking,
+    runs,
+    token_counts,
+    topk,
+)
 
 # Addresses whose verdict is settled: verdict, host, start of the path.
 URL_RULES = (
@@ -91,3 +105,39 @@ def document_components(spark: SparkSession, folder: str) -> DataFrame:
 def document_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a mixture with source weights 1, 2, 3 takes of each document."""
     return mixing.mixture(table(spark, folder, "documents"))
+
+
+def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document stand in benchmark items, 10 words in a row, and a digest of the items' ids."""
+    found = decontamination.contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    digest = F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256")
+    return found.select("doc_id", "n_words", "n_hit", "n_items", digest, "contaminated")
+
+
+def document_runs(documents: DataFrame) -> DataFrame:
+    """Each document's runs of repeated words: their number, the one that repeats most often, and
+    digests of all runs and of the text without the repeats."""
+    found = runs.without_runs(documents)
+    kind = found.schema["runs"].dataType.elementType.simpleString()
+    # Of runs that repeat equally often, the first one stays.
+    most = F.aggregate(
+        "runs",
+        F.lit(None).cast(kind),
+        lambda best, run: F.when(best.isNotNull() & (run.length * best.period <= best.length * run.period), best).otherwise(run),
+    )
+    listed = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run.start.cast("string"), run.length.cast("string"), run.period.cast("string")), F.lit("\n")))
+    return found.withColumn("most", most).select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        "most.start",
+        "most.length",
+        "most.period",
+        F.floor(1000 * F.col("most.length") / F.col("most.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("collapsed_sha256"),
+    )
+
+
+def benchmark_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match every benchmark item best."""
+    return ranking.best_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
