@@ -81,7 +81,7 @@ class Queries:
 def build_signatures(documents: DataFrame, terms: np.ndarray) -> DataFrame:
     """Store the documents' signatures in groups of similar size, and how many documents of a group hold each of ``terms``.
 
-    Documents without terms have none. Sizes rise by a factor of 4, so an entry has 8 to 32 bits.
+    Documents without terms have none. Sizes rise by a factor of 2, so an entry has 16 to 32 bits.
     """
     schema = "doc_ids array<bigint>, lengths binary, bits bigint, signature binary, terms array<bigint>, holders array<bigint>"
     names = [field.split()[0] for field in schema.split(", ")]
@@ -111,11 +111,11 @@ def build_signatures(documents: DataFrame, terms: np.ndarray) -> DataFrame:
         entered: dict[int, int] = {}
         for rows, texts in slices(batches):
             counts, owner, term, count = document_terms(texts)
-            distinct = np.bincount(owner, minlength=len(texts))
-            quarters = np.ceil(np.log2(np.maximum(distinct, 4)) / 2).astype(np.int64)
-            bits = np.minimum(8 * 4**quarters, MOST_BITS)
-            for size in np.unique(bits[distinct > 0]).tolist():
-                chosen = np.flatnonzero((bits == size) & (distinct > 0))
+            entries = sum(np.bincount(owner[count >= least], minlength=len(texts)) for least in LEVELS)
+            doublings = np.ceil(np.log2(np.maximum(entries, 4))).astype(np.int64)
+            bits = np.minimum(16 * 2**doublings, MOST_BITS)
+            for size in np.unique(bits[entries > 0]).tolist():
+                chosen = np.flatnonzero((bits == size) & (entries > 0))
                 mine = np.isin(owner, chosen)
                 own = np.searchsorted(chosen, owner[mine])
                 waiting.setdefault(size, []).append((rows.column("doc_id").take(pa.array(chosen)), counts[chosen], own, term[mine], count[mine]))
@@ -269,7 +269,8 @@ def _best_for_block(documents: DataFrame, items: list[Row], id_type: str, k: int
     queries = Queries.of(items)
     signatures = build_signatures(documents, queries.terms)
     scoring = Scoring.of(signatures, queries.terms)
-    first = materialize(top(best_bounds(signatures, queries, scoring, k), "bound", k).select("item", "doc_id").distinct())
+    several = 4 * k  # the best bounds aren't always the best scores
+    first = materialize(top(best_bounds(signatures, queries, scoring, several), "bound", several).select("item", "doc_id").distinct())
     scored = materialize(exact_scores(documents, first, queries, scoring))
     least = np.ones(len(items))
     for item, score in top(scored, "score", k).filter(F.col("rank") == k).select("item", "score").collect():  # one row an item

@@ -7,7 +7,6 @@ A word is a run of anything but ASCII white space, and keeps its case.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 from pyspark.sql import DataFrame, Row
@@ -33,13 +32,6 @@ WORDS = np.random.default_rng(2).integers(1, 1 << 64, 256, dtype=np.uint64)
 WORDS[list(b" \t\n\r\v\f")] = 0
 
 
-@lru_cache(maxsize=2)
-def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The powers of ``FACTOR`` from the zeroth on, and their inverses modulo 2**64."""
-    inverse = np.uint64(pow(int(FACTOR), -1, 1 << 64))
-    return tuple(np.concatenate([[np.uint64(1)], np.cumprod(np.full(size - 1, base))]) for base in (FACTOR, inverse))
-
-
 def joined(texts: list[bytes]) -> Iterator[tuple[bytes, list[int], list[int]]]:
     """The texts in strings of about ``SLICE_BYTES``: each with the numbers of the texts in it and their ends."""
     parts, owners, ends, size = [b""], [], [], 1
@@ -59,7 +51,8 @@ def joined(texts: list[bytes]) -> Iterator[tuple[bytes, list[int], list[int]]]:
 def term_hashes(texts: list[bytes], kind: np.ndarray = TERMS) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every term (or word, for ``WORDS``) of the texts in order, and each text's number of them.
 
-    A term's hash is a polynomial in its bytes, so all of them come from one running total.
+    A term's hash is a polynomial in its bytes, so all of them come from one running total. Each difference
+    in it is divided by the power of ``FACTOR`` that the term begins with.
     """
     found, counts = [np.zeros(0, dtype=np.uint64)], np.zeros(len(texts), dtype=np.int64)
     for text, owners, ends in joined(texts):
@@ -67,10 +60,11 @@ def term_hashes(texts: list[bytes], kind: np.ndarray = TERMS) -> tuple[np.ndarra
         inside = codes != 0
         edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
         starts, stops = edges[::2], edges[1::2]
-        power, inverse = powers(1 << (len(text) - 1).bit_length())
-        codes *= power[: len(text)]
+        power = np.cumprod(np.full(len(text), FACTOR))
+        codes *= power
         total = np.cumsum(codes)
-        found.append(mixed((total[stops - 1] - total[starts - 1]) * inverse[starts]))
+        inverse = power[len(text) - 1 - starts] * np.uint64(pow(int(FACTOR), -len(text) - 1, 1 << 64))
+        found.append(mixed((total[stops - 1] - total[starts - 1]) * inverse))
         np.add.at(counts, owners, np.diff(np.searchsorted(starts, ends), prepend=0))
     return np.concatenate(found), counts
 
