@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtlake.operators import audit, loading, reports
-from courtlake.plans import loads
+from courtlake.plans import corrections, loads
 from courtlake.plans.league import (
     BOX_SCORES,
     GAME_SUMMARY,
@@ -144,6 +144,13 @@ def rejected_box_lines(spark: SparkSession, root: str) -> DataFrame:
     return loads.quarantine_rejected_lines(spark, root, run_folder(spark, "rejected_box_lines"))
 
 
+def apply_stat_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Load the box scores as first sent, then replace and log every line that the provider corrected since."""
+    folder = run_folder(spark, "apply_stat_corrections")
+    loads.load_fact_table(spark, root, folder, BOX_SCORES)
+    return corrections.apply_stat_corrections(spark, root, folder)
+
+
 def refetch_list(spark: SparkSession, root: str) -> DataFrame:
     """Final games' teams whose box score, game summary or shot chart never landed."""
     feeds = Feeds(spark, root)

@@ -36,7 +36,8 @@ SEASON_START = dt.date(2025, 10, 21)
 SEASON_END = dt.date(2026, 4, 12)
 
 
-def _dated(df: DataFrame, start: dt.date | None, end: dt.date | None) -> DataFrame:
+def dated(df: DataFrame, start: dt.date | None, end: dt.date | None) -> DataFrame:
+    """Rows with ``start <= game_date <= end``; a side left out is open."""
     if start is not None:
         df = df.filter(F.col("game_date") >= F.lit(start))
     return df if end is None else df.filter(F.col("game_date") <= F.lit(end))
@@ -52,17 +53,17 @@ def fact_batches(feeds: Feeds, start: dt.date | None = None, end: dt.date | None
     decided on the whole scoreboard, wherever the final poll landed.
     """
     scoreboard = feeds.scoreboard
-    box = loading.load_box_scores(_dated(feeds.box, start, end), scoreboard)
-    summary = loading.load_game_summaries(_dated(feeds.summary, start, end), scoreboard)
+    box = loading.load_box_scores(dated(feeds.box, start, end), scoreboard)
+    summary = loading.load_game_summaries(dated(feeds.summary, start, end), scoreboard)
     team_info = loading.build_team_info(feeds.team_directory)
     shots = loading.load_shot_charts(
-        _dated(feeds.shots, start, end), loading.game_teams(box, team_info)
+        dated(feeds.shots, start, end), loading.game_teams(box, team_info)
     )
     return {BOX_SCORES: box, GAME_SUMMARY: summary, SHOT_CHARTS: shots}
 
 
 def _has_final(feeds: Feeds, start: dt.date, end: dt.date) -> bool:
-    finals = _dated(feeds.scoreboard, start, end).filter(F.col("gameStatus") == loading.FINAL)
+    finals = dated(feeds.scoreboard, start, end).filter(F.col("gameStatus") == loading.FINAL)
     return not finals.isEmpty()
 
 

@@ -7,6 +7,7 @@ Dimensions and snapshots are small datasets replaced whole.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
@@ -59,6 +60,20 @@ def append_rows(rows: DataFrame, path: str, partition_by: str = "game_date") ->
     rows.repartitionByRange(partition_by, "game_id").write.mode("append").partitionBy(partition_by).parquet(path)
 
 
+def replace_partitions(rows: DataFrame, path: str, dates: Sequence[dt.date], partition_by: str = "game_date") -> None:
+    """Make ``rows`` the whole content of the partitions of ``dates``; other partitions stay untouched.
+
+    The rows are pinned first, so they may come from those partitions. A date without rows becomes an
+    empty partition.
+    """
+    rows = rows.checkpoint(eager=True)
+    filled = {row[0] for row in rows.select(partition_by).distinct().collect()}
+    split = rows.repartitionByRange(partition_by, "game_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    split.partitionBy(partition_by).parquet(path)
+    for date in set(dates) - filled:
+        rows.drop(partition_by).limit(0).write.mode("overwrite").parquet(f"{path}/{partition_by}={date}")
+
+
 def append_new_games(
     batch: DataFrame,
     path: str,
