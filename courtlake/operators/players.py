@@ -56,8 +56,13 @@ def _means(prefix: str = "") -> dict[str, object]:
 def player_averages(box: DataFrame, player_info: DataFrame, team_info: DataFrame) -> DataFrame:
     """Per-game averages of every stint, with the player's bio (current team
     name) and the stint team's logo, conference and division."""
+    return averages_of(stint_totals(box), player_info, team_info)
+
+
+def averages_of(totals: DataFrame, player_info: DataFrame, team_info: DataFrame) -> DataFrame:
+    """``player_averages`` from stint totals."""
     means = _means()
-    stints = stint_totals(box).select(
+    stints = totals.select(
         *STINT, F.col("rows").alias("games_played"), *[v.alias(k) for k, v in means.items()]
     )
     bio = player_info.select("player_id", "headshot_url", "position", "jersey", "team_name")
@@ -96,8 +101,13 @@ def player_advanced_stats(
     totals; possessions and defensive rating come from the stint team's season
     ratings (matched by team id).
     """
+    return advanced_of(stint_totals(box), player_info, team_info, team_season)
+
+
+def advanced_of(totals: DataFrame, player_info: DataFrame, team_info: DataFrame, team_season: DataFrame) -> DataFrame:
+    """``player_advanced_stats`` from stint totals."""
     means = _means()
-    base = stint_totals(box).select(
+    base = totals.select(
         *STINT,
         F.col("rows").alias("games_played"),
         *[v.alias(k) for k, v in means.items()],
@@ -166,6 +176,11 @@ def player_consistency(box: DataFrame, min_games: int = 10) -> DataFrame:
     Variance is the exact rational ``(nΣx² − (Σx)²) / (n(n−1))`` of integer
     sums, so it is the same however the rows were partitioned.
     """
+    return consistency_of(spread_totals(box), min_games)
+
+
+def spread_totals(box: DataFrame) -> DataFrame:
+    """Lines, sums, sums of squares and non-null counts of points, rebounds and assists per stint."""
     aggs = [F.count(F.lit(1)).alias("games_played")]
     for x in ("pts", "reb", "ast"):
         aggs += [
@@ -173,7 +188,12 @@ def player_consistency(box: DataFrame, min_games: int = 10) -> DataFrame:
             F.sum(F.col(x) * F.col(x)).alias(f"q_{x}"),
             F.count(x).alias(f"n_{x}"),
         ]
-    totals = box.groupBy(*STINT).agg(*aggs).filter(F.col("games_played") >= min_games)
+    return box.groupBy(*STINT).agg(*aggs)
+
+
+def consistency_of(totals: DataFrame, min_games: int = 10) -> DataFrame:
+    """``player_consistency`` from spread totals."""
+    totals = totals.filter(F.col("games_played") >= min_games)
     cols = {}
     for x in ("pts", "reb", "ast"):
         n, s, q = F.col(f"n_{x}"), F.col(f"s_{x}"), F.col(f"q_{x}")
@@ -207,6 +227,11 @@ def player_vs_opponent(box: DataFrame, results: DataFrame) -> DataFrame:
     Lines join the team game results on ``(game_id, team)``, so games with a
     single team drop out.
     """
+    return opponent_averages_of(opponent_totals(box, results))
+
+
+def opponent_totals(box: DataFrame, results: DataFrame) -> DataFrame:
+    """Lines, sums and non-null counts per stint and opponent."""
     pairs = results.select("game_id", "team", "opponent")
     joined = box.join(pairs, ["game_id", "team"], "inner")
     aggs = [F.count(F.lit(1)).alias("games_played")]
@@ -214,7 +239,11 @@ def player_vs_opponent(box: DataFrame, results: DataFrame) -> DataFrame:
         aggs += [F.sum(x).alias(f"s_{x}"), F.count(x).alias(f"n_{x}")]
     aggs += [F.sum(tenths("min")).alias("s_min"), F.count("min").alias("n_min")]
     aggs += [F.sum(thousandths("fg_pct")).alias("s_fg_pct"), F.count("fg_pct").alias("n_fg_pct")]
-    totals = joined.groupBy(*STINT, "opponent").agg(*aggs)
+    return joined.groupBy(*STINT, "opponent").agg(*aggs)
+
+
+def opponent_averages_of(totals: DataFrame) -> DataFrame:
+    """``player_vs_opponent`` from totals per stint and opponent."""
     return totals.select(
         *STINT, "opponent", "games_played",
         *[mean_rounded(f"s_{x}", f"n_{x}", 1).alias(f"avg_{x}") for x in ("pts", "reb", "ast", "stl", "blk")],

@@ -25,12 +25,21 @@ MAIN_ZONES = {
 def team_shot_zones(shots: DataFrame) -> DataFrame:
     """Attempts, makes, accuracy and mean distance per team, zone, area,
     range and shot type (NULL values are group values)."""
-    totals = shots.groupBy("team", *ZONE_KEYS).agg(
+    return zones_of(zone_totals(shots))
+
+
+def zone_totals(shots: DataFrame) -> DataFrame:
+    """Attempts, makes and distances per team, zone, area, range and shot type."""
+    return shots.groupBy("team", *ZONE_KEYS).agg(
         F.count(F.lit(1)).alias("attempts"),
         F.sum("shot_made").cast("long").alias("makes"),
         F.sum("shot_distance").cast("long").alias("s_dist"),
         F.count("shot_distance").alias("n_dist"),
     )
+
+
+def zones_of(totals: DataFrame) -> DataFrame:
+    """``team_shot_zones`` from zone totals."""
     return totals.select(
         "team", *ZONE_KEYS, "attempts", "makes",
         ratio_rounded("makes", "attempts", 3).alias("fg_pct"),
@@ -41,12 +50,21 @@ def team_shot_zones(shots: DataFrame) -> DataFrame:
 def team_shot_distribution(shots: DataFrame) -> DataFrame:
     """Share of each team's attempts (0-100) in the six main zones; backcourt
     and other zones count only in the total."""
+    return distribution_of(distribution_totals(shots))
+
+
+def distribution_totals(shots: DataFrame) -> DataFrame:
+    """Attempts per main zone, all attempts and all makes of every team."""
     aggs = [F.count_if(F.col("shot_zone_basic") == zone).alias(name) for name, zone in MAIN_ZONES.items()]
-    totals = shots.groupBy("team").agg(
+    return shots.groupBy("team").agg(
         *aggs,
         F.count(F.lit(1)).alias("total_attempts"),
         F.sum("shot_made").cast("long").alias("total_makes"),
     )
+
+
+def distribution_of(totals: DataFrame) -> DataFrame:
+    """``team_shot_distribution`` from its totals."""
     return totals.select(
         "team",
         *[ratio_rounded(F.col(name) * 100, "total_attempts", 1).alias(name) for name in MAIN_ZONES],
@@ -102,3 +120,31 @@ def shot_quality(shots: DataFrame, weight: float = 20.0) -> DataFrame:
         chance.alias("make_probability"),
         (worth * chance).alias("expected_points"),
     )
+
+
+# Sides of the court squares at each zoom level, in tenths of a foot; each level halves the one before.
+SQUARES = (160, 80, 40, 20, 10)
+
+
+def shot_density_map(shots: DataFrame) -> DataFrame:
+    """Shots and makes per player, zoom level and square of the court, beside those of all players in the square.
+
+    Shots are counted once in the smallest squares; larger ones add up their four quarters' counts.
+    """
+    finest = SQUARES[-1]
+    counts = shots.groupBy(
+        "player_id", F.floor(F.col("loc_x") / finest).cast("int").alias("x"), F.floor(F.col("loc_y") / finest).cast("int").alias("y")
+    ).agg(F.count(F.lit(1)).alias("attempts"), F.count_if(F.col("shot_made") == 1).alias("makes"))
+    zoom = F.explode(F.array(*[F.struct(F.lit(level).alias("level"), F.lit(side // finest).alias("times")) for level, side in enumerate(SQUARES)]))
+    square = ["level", "square_x", "square_y"]
+    own = (
+        counts.withColumn("zoom", zoom)
+        .groupBy(
+            "player_id", "zoom.level",
+            F.floor(F.col("x") / F.col("zoom.times")).cast("int").alias("square_x"),
+            F.floor(F.col("y") / F.col("zoom.times")).cast("int").alias("square_y"),
+        )
+        .agg(F.sum("attempts").alias("attempts"), F.sum("makes").alias("makes"))
+    )
+    everyone = own.groupBy(*square).agg(F.sum("attempts").alias("all_attempts"), F.sum("makes").alias("all_makes"))
+    return own.join(everyone, square).select("player_id", *square, "attempts", "makes", "all_attempts", "all_makes")

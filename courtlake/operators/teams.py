@@ -89,10 +89,17 @@ POOLED = [("fgm", "fga", "fg_pct"), ("fg3m", "fg3a", "fg3_pct"), ("ftm", "fta",
 def team_records(results: DataFrame, team_info: DataFrame) -> DataFrame:
     """Season record and per-game averages of every team, guests included,
     with pooled shooting percentages."""
-    extra = ["reb", "ast", "stl", "blk", "tov"]
-    counted = ["fgm", "fga", "fg3m", "fg3a", "ftm", "fta"]
-    totals = results.groupBy("team").agg(*_record_aggs(extra + counted))
-    cols = _record_cols(extra, POOLED)
+    return records_of(record_totals(results), team_info)
+
+
+def record_totals(results: DataFrame) -> DataFrame:
+    """Wins, losses, sums and non-null counts of every team."""
+    return results.groupBy("team").agg(*_record_aggs(["reb", "ast", "stl", "blk", "tov", "fgm", "fga", "fg3m", "fg3a", "ftm", "fta"]))
+
+
+def records_of(totals: DataFrame, team_info: DataFrame) -> DataFrame:
+    """``team_records`` from record totals."""
+    cols = _record_cols(["reb", "ast", "stl", "blk", "tov"], POOLED)
     out = totals.select(
         "team", "games_played", "wins", "losses",
         ratio_rounded("wins", "games_played", 3).alias("win_pct"),
@@ -112,12 +119,19 @@ def team_records(results: DataFrame, team_info: DataFrame) -> DataFrame:
 
 def team_monthly_stats(results: DataFrame, team_info: DataFrame) -> DataFrame:
     """Each team's record and averages per calendar month (``yyyy-MM``)."""
-    extra = ["reb", "ast", "tov"]
-    counted = ["fgm", "fga", "fg3m", "fg3a"]
-    totals = results.withColumn("month", month_key("game_date")).groupBy("team", "month").agg(
-        *_record_aggs(extra + counted)
+    return monthly_of(monthly_totals(results), team_info)
+
+
+def monthly_totals(results: DataFrame) -> DataFrame:
+    """Wins, losses, sums and non-null counts of every team and month."""
+    return results.withColumn("month", month_key("game_date")).groupBy("team", "month").agg(
+        *_record_aggs(["reb", "ast", "tov", "fgm", "fga", "fg3m", "fg3a"])
     )
-    cols = _record_cols(extra, POOLED[:2])
+
+
+def monthly_of(totals: DataFrame, team_info: DataFrame) -> DataFrame:
+    """``team_monthly_stats`` from monthly totals."""
+    cols = _record_cols(["reb", "ast", "tov"], POOLED[:2])
     out = totals.select("team", "month", "games_played", "wins", "losses",
                         *[v.alias(k) for k, v in cols.items()])
     out = attach_team(
@@ -133,7 +147,16 @@ def team_monthly_stats(results: DataFrame, team_info: DataFrame) -> DataFrame:
 
 def team_vs_team(results: DataFrame, team_info: DataFrame) -> DataFrame:
     """Record and scoring of every ordered pair of teams that met."""
-    totals = results.groupBy("team", "opponent").agg(*_record_aggs([]))
+    return meetings_of(meeting_totals(results), team_info)
+
+
+def meeting_totals(results: DataFrame) -> DataFrame:
+    """Wins, losses, sums and non-null counts of every ordered pair of teams."""
+    return results.groupBy("team", "opponent").agg(*_record_aggs([]))
+
+
+def meetings_of(totals: DataFrame, team_info: DataFrame) -> DataFrame:
+    """``team_vs_team`` from totals per pair."""
     cols = _record_cols([], [])
     out = totals.select("team", "opponent", "games_played", "wins", "losses",
                         *[v.alias(k) for k, v in cols.items()])
@@ -161,7 +184,16 @@ def team_advanced_stats(summaries: DataFrame, team_info: DataFrame) -> DataFrame
     ``games_played`` counts rows, which equals distinct games because the
     summary table holds one row per game and team.
     """
-    totals = _summary_means(summaries, SUMMARY_MEASURES)
+    return summary_averages_of(summary_totals(summaries), team_info)
+
+
+def summary_totals(summaries: DataFrame) -> DataFrame:
+    """Rows, sums and non-null counts of every summary measure per team."""
+    return _summary_means(summaries, SUMMARY_MEASURES)
+
+
+def summary_averages_of(totals: DataFrame, team_info: DataFrame) -> DataFrame:
+    """``team_advanced_stats`` from summary totals."""
     out = totals.select(
         "team", "games_played",
         *[mean_rounded(f"s_{x}", f"n_{x}", 1).alias(f"avg_{x}") for x in SUMMARY_MEASURES],

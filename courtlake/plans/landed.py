@@ -30,6 +30,7 @@ from courtlake.plans.league import (
     TEAM_SEASON,
     League,
 )
+from courtlake.plans.stored_views import StoredViews
 from courtlake.plans.views import publish_views as publish
 from courtlake.sources.feeds import Feeds
 from courtlake.sources.tables import append_new_games, table_exists
@@ -133,6 +134,26 @@ def publish_views(spark: SparkSession, root: str) -> DataFrame:
     return publish(_league(spark, root))
 
 
+def store_views(spark: SparkSession, root: str, day: dt.date = SHOWCASE_DAY) -> DataFrame:
+    """Load the games up to ``day`` and store the fourteen views by name, then load the rest and refresh them.
+
+    Returns each view's row count after both loads, as new sessions see it.
+    """
+    folder = run_folder(spark, "store_views")
+    warehouse = os.path.join(folder, "warehouse")
+    database = "courtlake_" + folder.rpartition("-")[2]
+    stored = StoredViews(spark, warehouse, os.path.join(folder, "views"), database)
+    counts = []
+    for end in (day, None):
+        for table in loads.FACT_TABLES:
+            loads.load_fact_table(spark, root, warehouse, table, end=end)
+        loads.build_dimensions(spark, root, warehouse)
+        stored.refresh()
+        counts.append(stored.row_counts())
+    rows = [(name, first, counts[1][name]) for name, first in counts[0].items()]
+    return spark.createDataFrame(rows, "view_name string, rows_first long, rows_final long")
+
+
 def load_audit(spark: SparkSession, root: str) -> DataFrame:
     """Per landed date: feed lines split into not final, bad minutes, repeated and loaded."""
     feeds = Feeds(spark, root)
@@ -280,6 +301,31 @@ def shot_quality(spark: SparkSession, root: str) -> DataFrame:
     return _league(spark, root).shot_quality
 
 
+def shot_density_map(spark: SparkSession, root: str) -> DataFrame:
+    """Each player's shots and makes per square of the court at five zoom levels, beside all players' ones."""
+    return _league(spark, root).shot_density_map
+
+
+def match_previews(spark: SparkSession, root: str) -> DataFrame:
+    """Both league teams' record, form, rest and earlier meetings before each game."""
+    return _league(spark, root).match_previews
+
+
+def opponent_adjusted_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """League teams rated by scoring margin, corrected for how strong their opponents were."""
+    return _league(spark, root).opponent_adjusted_ratings
+
+
+def strength_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Every league team's strength rating before and after each game."""
+    return _league(spark, root).strength_ratings
+
+
+def similar_players(spark: SparkSession, root: str) -> DataFrame:
+    """The five players with the most similar averages for every league player."""
+    return _league(spark, root).similar_players
+
+
 # -- player reports ------------------------------------------------------------
 
 def primary_player_averages(spark: SparkSession, root: str) -> DataFrame:

@@ -13,7 +13,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtlake.operators import loading, players, reports, seasons, shots, teams
+from courtlake.operators import loading, players, previews, ratings, reports, seasons, shots, similar, teams
 from courtlake.sources.feeds import Feeds
 from courtlake.sources.tables import read_table
 
@@ -210,6 +210,26 @@ class League:
     def shot_quality(self) -> DataFrame:
         return shots.shot_quality(self.shot_charts)
 
+    @cached_property
+    def shot_density_map(self) -> DataFrame:
+        return shots.shot_density_map(self.shot_charts)
+
+    @cached_property
+    def match_previews(self) -> DataFrame:
+        return previews.match_previews(self.feeds.scoreboard, self.league_team_game_results, self.team_info)
+
+    @cached_property
+    def opponent_adjusted_ratings(self) -> DataFrame:
+        return ratings.opponent_adjusted_ratings(self.league_team_game_results)
+
+    @cached_property
+    def strength_ratings(self) -> DataFrame:
+        return ratings.strength_ratings(self.league_team_game_results)
+
+    @cached_property
+    def similar_players(self) -> DataFrame:
+        return similar.similar_players(self.player_averages, self.team_info)
+
     # -- several seasons ---------------------------------------------------
 
     @cached_property
