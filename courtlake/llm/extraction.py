@@ -33,6 +33,10 @@ MARKS = set(
     "disqus footer header masthead menu modal nav navbar navigation newsletter notice pagination popup promo related "
     "replies responses share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+# Those that mean other things at the end of a name, as in "market-share", so they count at its start only.
+LEADING = set("ad alert related replies responses share social widget".split())
+# From so many links on, a block that is links for the most part is a menu.
+MENU_LINKS = 3
 # Starting one of these ends an open one of the listed elements.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 # An implied end never reaches outside of these.
@@ -56,6 +60,15 @@ class Node:
         return [part for part in self.parts if isinstance(part, Node)]
 
 
+def marked(names: str) -> bool:
+    """Whether a class, id or role says that its element isn't main text."""
+    for name in names.lower().split():
+        first, *others = re.split("[_-]+", name)
+        if first in MARKS or not MARKS.isdisjoint(set(others) - LEADING):
+            return True
+    return False
+
+
 class TreeBuilder(HTMLParser):
     """Builds the tree of a page, closing elements that authors leave open."""
 
@@ -79,9 +92,9 @@ class TreeBuilder(HTMLParser):
             self._close(CLOSES[tag], SCOPES - CLOSES[tag])
         if tag == "body":
             self._close({"head"}, set())
-        marks = {word for name, value in attrs if name in ("class", "id", "role") and value for word in re.split(r"[\s_-]+", value.lower())}
+        named = any(marked(value) for name, value in attrs if name in ("class", "id", "role") and value)
         hidden = any(name == "hidden" for name, _ in attrs)
-        node = Node(tag, tag in SKIPPED or hidden or tag not in ("html", "body", "article", "main") and not marks.isdisjoint(MARKS))
+        node = Node(tag, tag in SKIPPED or hidden or tag not in ("html", "body", "article", "main") and named)
         self.open[-1].parts.append(node)
         if tag not in VOID:
             self.open.append(node)
@@ -126,9 +139,17 @@ def weigh(nodes: list[Node]) -> None:
         node.density = node.chars / tags * math.log(max(ratio, 1)) / base if node.chars else 0.0
 
 
+def is_menu(node: Node) -> bool:
+    return node.tag in BLOCKS and node.link_tags >= MENU_LINKS and 2 * node.link_chars > node.chars
+
+
 def main_node(root: Node) -> Node:
-    """The node whose children's densities have the largest sum, widened while text as dense
-    as the sparsest node between it and the page lies beside it."""
+    """The part of the page that holds its text, with what isn't main text marked as skipped.
+
+    The node whose children's densities have the largest sum is text. Beside the path from there to the
+    page, elements stay that are as dense as the sparsest node on the path, and headings and other text
+    without links. Blocks of links go at every level. An article or main element around the text bounds it.
+    """
     nodes = in_order(root)
     weigh(nodes)
     parents = {id(child): node for node in nodes for child in node.elements()}
@@ -136,18 +157,21 @@ def main_node(root: Node) -> Node:
     def total(node: Node) -> float:
         return sum(child.density for child in node.elements() if not child.skipped)
 
-    best = max(nodes, key=total)
-    path = [best]
+    path = [max(nodes, key=total)]
     while id(path[-1]) in parents:
         path.append(parents[id(path[-1])])
     threshold = min(node.density for node in path)
+    bounds = [place for tag in ("article", "main") for place, node in enumerate(path) if node.tag == tag]
+    path = path[: bounds[-1] + 1] if bounds else path
     for inner, parent in zip(path, path[1:], strict=False):
-        if best.tag in ("article", "main"):
-            break
-        beside = [node for node in parent.elements() if node is not inner and not node.skipped and node.chars]
-        if any(node.density >= threshold for node in beside) or any(isinstance(part, str) and part.strip() for part in parent.parts):
-            best = parent
-    return best
+        for node in parent.elements():
+            if node is not inner and node.link_chars and node.density < threshold:
+                node.skipped = True
+    on_path = set(map(id, path))
+    for node in nodes:
+        if id(node) not in on_path and is_menu(node):
+            node.skipped = True
+    return path[-1]
 
 
 def blocks(node: Node) -> list[str]:

@@ -40,6 +40,24 @@ def test_main_text_beside_unmarked_links():
     assert main_text(page).split("\n") == [f"Paragraph {i} has some plain text and <more> of it." for i in range(6)]
 
 
+def test_main_text_keeps_titles_short_sections_and_ordinary_class_names():
+    paragraphs = [f"Paragraph {i} has some plain text and <more> of it." for i in range(6)]
+    assert main_text(f"<body><main><h1>Title</h1><div>{ARTICLE}</div></main></body>").split("\n") == ["Title", *paragraphs]
+    last = "<div><h2>Last</h2><p>A short end.</p></div>"
+    assert main_text(f"<body><div>{ARTICLE}</div>{last}</body>").split("\n") == [*paragraphs, "Last", "A short end."]
+    share = '<div class="market-share"><p>Half of the market.</p></div><div class="share-buttons"><p>Tell your friends</p></div>'
+    assert main_text(f"<body><div>{ARTICLE}{share}</div></body>").split("\n") == [*paragraphs, "Half of the market."]
+
+
+def test_main_text_between_unmarked_links():
+    paragraphs = [f"Paragraph {i} has some plain text and <more> of it." for i in range(6)]
+    links = "".join(f"<li><a href=/{i}>Other page number {i}</a></li>" for i in range(12))
+    page = f"<body><div><div>{ARTICLE}</div><ul>{links}</ul><div>{ARTICLE}</div></div></body>"
+    assert main_text(page).split("\n") == paragraphs * 2
+    cited = '<p><a href="/a">One source</a> and <a href="/b">another</a></p>'
+    assert main_text(f"<body><article>{ARTICLE}{cited}</article></body>").split("\n") == [*paragraphs, "One source and another"]
+
+
 def test_extract_odd_pages(spark):
     rows = [(1, "u", None), (2, None, ""), (3, "u", "<p>x</p>"), (3, "u", "<p>x</p>"), (None, "u", "<nav>m</nav>")]
     found = extract(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
