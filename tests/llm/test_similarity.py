@@ -152,3 +152,14 @@ def test_repeated_passages_of_common_phrases(spark):
     texts[30], texts[31] = f"{prose(41, 40)} {' '.join(passage)}", f"{' '.join(passage)} {prose(42, 40)}"
     found = {row.doc_id: row for row in repeated_passages(documents(spark, texts)).collect()}
     assert {i: (row.start_word, row.n_words, row.component_id) for i, row in found.items()} == {30: (40, 50, 30), 31: (0, 50, 30)}
+
+
+def test_repeated_passages_with_a_changed_word_among_common_phrases(spark):
+    """Two documents in the middle of many that share its phrases are still found to have a near copy in common."""
+    phrases = [prose(2000 + i, 12) for i in range(7)]
+    passage = " ".join(phrases).split(" ")[:80]
+    texts = [" ".join(f"{phrases[(i + j) % 7]} {prose(3000 + 10 * i + j, 9)}" for j in range(5)) for i in range(60)]
+    changed = [*passage[:33], "changed", *passage[34:]]
+    texts[30], texts[31] = f"{prose(51, 40)} {' '.join(passage)}", f"{' '.join(changed)} {prose(52, 40)}"
+    found = {row.doc_id: row for row in repeated_passages(documents(spark, texts)).collect()}
+    assert {i: (row.start_word, row.n_words, row.component_id) for i, row in found.items()} == {30: (40, 80, 30), 31: (0, 80, 30)}
