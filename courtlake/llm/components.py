@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtlake.llm.storage import materialize
+from courtlake.llm.storage import completed, materialize
 
 
+@completed
 def connected_components(links: DataFrame) -> DataFrame:
     """The component of every node of ``links`` (two columns of ids): columns
     ``node`` and ``component``, the smallest id that can be reached.

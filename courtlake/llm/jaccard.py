@@ -19,7 +19,8 @@ from pyspark.sql.window import Window
 
 from courtlake.llm.components import connected_components
 from courtlake.llm.membership import key_filter, passing
-from courtlake.llm.storage import materialize
+from courtlake.llm.storage import completed, materialize
+from courtlake.llm.terms import WORDS, term_hashes
 from courtlake.llm.words import mixed, shingle_sets, slices
 
 WIDTH = 5
@@ -36,7 +37,7 @@ def texts_of(documents: DataFrame) -> DataFrame:
 
 def sets_of(texts: list[bytes]) -> list[np.ndarray]:
     """The texts' shingles, with A-Z lower-cased (``bytes.lower`` leaves all other letters alone)."""
-    return shingle_sets([text.lower() for text in texts])
+    return shingle_sets(*term_hashes([text.lower() for text in texts], WORDS))
 
 
 def frequency_levels(texts: DataFrame) -> np.ndarray:
@@ -95,11 +96,11 @@ def shared_shingles(texts: DataFrame, levels: np.ndarray, percent: int) -> np.nd
             sets = [s for s in sets_of(found) if len(s)]
             firsts = [prefix(s, levels, percent) for s in sets]
             tokens = np.concatenate([np.zeros(0, dtype=np.uint64), *firsts])
-            keys = np.array([fingerprint(s, 0) & 0x7FFFFFFF for s in sets], dtype=np.int32)
+            keys = np.array([fingerprint(s, 0) for s in sets], dtype=np.int64)
             owners = np.repeat(keys, list(map(len, firsts)))
             yield pa.record_batch([pa.array(tokens.view(np.int64)), pa.array(owners)], names=["token", "owner"])
 
-    rows = texts.select("text").mapInArrow(prefixes, "token bigint, owner int")
+    rows = texts.select("text").mapInArrow(prefixes, "token bigint, owner bigint")
     counted = rows.groupBy("token").agg(F.min("owner").alias("least"), F.max("owner").alias("most"))
     return key_filter(counted.filter(F.col("least") < F.col("most")).select("token"))
 
@@ -143,6 +144,7 @@ def texts_of_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return materialize(known.dropDuplicates(["key"]))  # equal sets, so any of their texts will do
 
 
+@completed
 def verified(pairs: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of set keys whose texts are at least ``percent`` similar."""
     texts = texts_of_pairs(pairs, documents)
@@ -200,8 +202,9 @@ def first_pairs(postings: DataFrame, leaders: DataFrame) -> DataFrame:
     ).select("a", "b")
 
 
-def remaining_pairs(postings: DataFrame, members: DataFrame) -> DataFrame:
-    """All pairs of sets from different components that could still be similar.
+@completed
+def remaining_pairs(postings: DataFrame, members: DataFrame, known: DataFrame) -> DataFrame:
+    """All pairs of sets from different components that could still be similar, but for the known ones.
 
     ``members`` has key, group, size and component. Components that meet at a shingle are paired
     first, if any of their sets can match, and only then expanded. So a large
@@ -229,7 +232,8 @@ def remaining_pairs(postings: DataFrame, members: DataFrame) -> DataFrame:
     own = members.select("group", F.col("key").alias("a"), F.col("component").alias("one")).join(
         members.select("group", F.col("key").alias("b"), F.col("component").alias("other")), "group"
     ).filter(F.col("one") < F.col("other"))
-    return across.unionByName(own.select("a", "b")).distinct()
+    pairs = across.unionByName(own.select("a", "b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return pairs.distinct().join(known, ["a", "b"], "left_anti")
 
 
 def labelled(members: DataFrame, links: DataFrame) -> DataFrame:
@@ -238,6 +242,7 @@ def labelled(members: DataFrame, links: DataFrame) -> DataFrame:
     return members.drop("component").join(found, "key", "left").withColumn("component", F.coalesce("component", "key"))
 
 
+@completed
 def similar_documents(documents: DataFrame, percent: int = 75) -> DataFrame:
     """Link documents whose word shingles are at least ``percent`` similar, and find what hangs together.
 
@@ -264,11 +269,9 @@ def similar_documents(documents: DataFrame, percent: int = 75) -> DataFrame:
     postings = materialize(with_reach(postings, percent))
     within = members.join(leaders, "group").filter(F.col("key") != F.col("leader")).select(F.col("key").alias("a"), F.col("leader").alias("b"))
     first = materialize(first_pairs(postings, leaders).unionByName(within).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    links = materialize(verified(first, texts, percent))
-    rest = remaining_pairs(postings, labelled(members, links))
-    rest = rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    rest = materialize(rest.join(first, ["a", "b"], "left_anti"))
-    links = links.unionByName(materialize(verified(rest, texts, percent)))
+    links = verified(first, texts, percent)
+    rest = remaining_pairs(postings, labelled(members, links), first)
+    links = links.unionByName(verified(rest, texts, percent))
     components = labelled(members, links).select("key", "component")
     named = filled.select("key", "doc_id").join(components, "key")
     names = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))

@@ -1,25 +1,64 @@
-"""Intermediate tables that outlive a lost executor."""
+"""Intermediate tables that outlive a lost executor, and go when they are no longer needed."""
 
 from __future__ import annotations
 
-import tempfile
+import gc
 import uuid
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Names of the tables written by each operator that is running, the innermost last.
+_written: list[list[str]] = []
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that ``spark.checkpoint.dir`` names; a new temporary one where it is unset."""
+    """The folder that ``spark.checkpoint.dir`` names; executors and driver all reach it."""
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
-        folder = tempfile.mkdtemp(prefix="courtlake-llm-")
-        spark.conf.set("spark.checkpoint.dir", folder)
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder for intermediate tables")
     return folder.rstrip("/")
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Write the rows to the shared folder and read them back: computed once, lineage cut."""
+    """Write the rows to a table in the shared folder and read them back: computed once, lineage cut."""
     spark = frame.sparkSession
-    path = f"{shared_folder(spark)}/llm-{uuid.uuid4().hex}"
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    database = "courtlake_" + "".join(c if c.isalnum() else "_" for c in spark.sparkContext.applicationId)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{shared_folder(spark)}/{database}'")
+    name = f"{database}.t{uuid.uuid4().hex}"
+    frame.write.format("parquet").saveAsTable(name)
+    if _written:
+        _written[-1].append(name)
+    return spark.table(name)
+
+
+def completed(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator write its result and drop all tables that it wrote on the way.
+
+    Its frames are let go too, so that Spark can remove their shuffle files.
+    """
+
+    @wraps(operator)
+    def run(*args, **kwargs) -> DataFrame:
+        _written.append([])
+        try:
+            result = operator(*args, **kwargs)
+            own = _written.pop()
+        except BaseException:
+            _drop(SparkSession.active(), _written.pop())
+            raise
+        try:
+            return materialize(result)
+        finally:
+            spark = result.sparkSession
+            del result
+            _drop(spark, own)
+
+    return run
+
+
+def _drop(spark: SparkSession, names: list[str]) -> None:
+    for name in names:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+    gc.collect()

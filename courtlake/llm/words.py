@@ -79,10 +79,9 @@ def rolling(hashes: np.ndarray, width: int) -> np.ndarray:
     return mixed(out)
 
 
-def shingle_sets(texts: list[bytes], width: int = 5) -> list[np.ndarray]:
-    """Each text's distinct ``width``-word shingles, sorted. A text of fewer
-    words has its whole sequence as its one shingle; one without words has none."""
-    hashes, counts = word_hashes(texts)
+def shingle_sets(hashes: np.ndarray, counts: np.ndarray, width: int = 5) -> list[np.ndarray]:
+    """Each text's distinct ``width``-word shingles, sorted, from the hashes of all words and each text's number of
+    them. A text of fewer words has its whole sequence as its one shingle; one without words has none."""
     rolled, sets, start = rolling(hashes, width), [], 0
     for count in counts.tolist():
         if count >= width:
