@@ -22,7 +22,7 @@ from pyspark.sql.window import Window
 
 from courtlake.operators import players, shots, teams
 from courtlake.plans.league import BOX_SCORES, GAME_SUMMARY, SHOT_CHARTS, League
-from courtlake.sources.tables import read_table, replace_partitions, table_exists
+from courtlake.sources.tables import append_rows, read_table, replace_partitions, table_exists
 
 log = logging.getLogger(__name__)
 
@@ -146,12 +146,13 @@ class StoredViews:
 
     def _put_games(self, rows: DataFrame, path: str) -> None:
         """Store rows by date, in the place of any that the same games have there."""
-        rows = rows.checkpoint(eager=True)
+        if not table_exists(self.spark, path):
+            append_rows(rows, path)
+            return
         dates = [row[0] for row in rows.select("game_date").distinct().collect()]  # one row a date
-        if table_exists(self.spark, path):
-            there = read_table(self.spark, path).filter(F.col("game_date").isin(dates))
-            rows = rows.unionByName(there.join(rows.select("game_id").distinct(), "game_id", "left_anti"))
-        replace_partitions(rows, path, dates)
+        there = read_table(self.spark, path).filter(F.col("game_date").isin(dates))
+        kept = there.join(rows.select("game_id").distinct(), "game_id", "left_anti")
+        replace_partitions(rows.unionByName(kept), path, dates)
 
     def _add_trailing(self, lines: DataFrame, version: int) -> None:
         """Trailing means of the new lines. Where all of them are later than the ones before, the last few
