@@ -55,7 +55,15 @@ def build_index(documents: DataFrame) -> DataFrame:
             segment += 1
 
     texts = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    return materialize(texts.mapInArrow(index, schema))
+    # Writers hold a row group in memory; segments are large, so a few of them make one.
+    return materialize(texts.mapInArrow(index, schema), **{"parquet.block.size": 16 << 20})
+
+
+def segments_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """The rows of the index, one in memory at a time."""
+    for batch in batches:
+        for place in range(batch.num_rows):
+            yield batch.slice(place, 1).to_pylist()[0]
 
 
 @dataclass
@@ -132,13 +140,12 @@ def term_counts(index: DataFrame, terms: np.ndarray) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(terms), dtype=np.int64)
-        for batch in batches:
-            for row in batch.to_pylist():
-                ends = np.frombuffer(row["ends"], dtype=np.int64)
-                at = np.searchsorted(listed := np.frombuffer(row["terms"], dtype=np.uint64), terms)
-                at = np.minimum(at, max(len(listed) - 1, 0))
-                if len(listed):
-                    total += np.where(listed[at] == terms, np.diff(ends, prepend=0)[at], 0)
+        for row in segments_of(batches):
+            ends = np.frombuffer(row["ends"], dtype=np.int64)
+            at = np.searchsorted(listed := np.frombuffer(row["terms"], dtype=np.uint64), terms)
+            at = np.minimum(at, max(len(listed) - 1, 0))
+            if len(listed):
+                total += np.where(listed[at] == terms, np.diff(ends, prepend=0)[at], 0)
         found = np.flatnonzero(total)
         yield pa.record_batch([pa.array(found), pa.array(total[found])], names=["term", "places"])
 
@@ -203,24 +210,23 @@ def _find_block(index: DataFrame, items: list[Row], id_type: str, width: int, sl
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         owners_begin = np.searchsorted(phrases.phrases, np.arange(len(phrases.lengths) + 1))
-        for batch in batches:
-            for row in batch.to_pylist():
-                phrase, start, exact = occurrences(Segment.of(row), phrases, slack)
-                owners = np.diff(owners_begin)[phrase]
-                item = phrases.items[ragged(owners_begin[phrase], owners)]
-                start, exact, length = (np.repeat(part, owners) for part in (start, exact, phrases.lengths[phrase]))
-                order = np.lexsort([start, exact, item])
-                item, start, exact, end = item[order], start[order], exact[order], (start + length)[order]
-                # A new stretch begins where the last one of the same item ended before.
-                apart = (item[1:] != item[:-1]) | (exact[1:] != exact[:-1]) | (start[1:] > end[:-1])
-                first = np.flatnonzero(np.append(len(item) > 0, apart))
-                last = np.append(first[1:], len(item))[: len(first)] - 1
-                starts = np.array(row["starts"], dtype=np.int64)
-                number = np.searchsorted(starts, start[first], side="right") - 1
-                ids = pa.array(row["doc_ids"], pa.int64()).take(pa.array(number))
-                columns = [np.full(len(first), row["segment"]), number, ids, item[first], start[first] - starts[number]]
-                columns += [end[last] - start[first], exact[first]]
-                yield pa.record_batch([pa.array(column) for column in columns], names=names)
+        for row in segments_of(batches):
+            phrase, start, exact = occurrences(Segment.of(row), phrases, slack)
+            owners = np.diff(owners_begin)[phrase]
+            item = phrases.items[ragged(owners_begin[phrase], owners)]
+            start, exact, length = (np.repeat(part, owners) for part in (start, exact, phrases.lengths[phrase]))
+            order = np.lexsort([start, exact, item])
+            item, start, exact, end = item[order], start[order], exact[order], (start + length)[order]
+            # A new stretch begins where the last one of the same item ended before.
+            apart = (item[1:] != item[:-1]) | (exact[1:] != exact[:-1]) | (start[1:] > end[:-1])
+            first = np.flatnonzero(np.append(len(item) > 0, apart))
+            last = np.append(first[1:], len(item))[: len(first)] - 1
+            starts = np.array(row["starts"], dtype=np.int64)
+            number = np.searchsorted(starts, start[first], side="right") - 1
+            ids = pa.array(row["doc_ids"], pa.int64()).take(pa.array(number))
+            columns = [np.full(len(first), row["segment"]), number, ids, item[first], start[first] - starts[number]]
+            columns += [end[last] - start[first], exact[first]]
+            yield pa.record_batch([pa.array(column) for column in columns], names=names)
 
     schema = "segment bigint, number bigint, doc_id bigint, item bigint, start bigint, n_words bigint, exact boolean"
     known = index.sparkSession.createDataFrame(

@@ -21,13 +21,14 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Write the rows to a table in the shared folder and read them back: computed once, lineage cut."""
+def materialize(frame: DataFrame, **options: object) -> DataFrame:
+    """Write the rows to a table in the shared folder and read them back: computed once, lineage cut.
+    ``options`` are those of the Parquet writer."""
     spark = frame.sparkSession
     database = "courtlake_" + "".join(c if c.isalnum() else "_" for c in spark.sparkContext.applicationId)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{shared_folder(spark)}/{database}'")
     name = f"{database}.t{uuid.uuid4().hex}"
-    frame.write.format("parquet").saveAsTable(name)
+    frame.write.format("parquet").options(**options).saveAsTable(name)
     if _written:
         _written[-1].append(name)
     return spark.table(name)
