@@ -1,11 +1,12 @@
-"""Accounting for landed box-score lines the load does not keep, and for feeds that never landed."""
+"""Accounting for landed box-score lines the load does not keep, for feeds that never landed, and for tables that disagree."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtlake.operators.loading import FINAL, classify_box_lines
+from courtlake.operators.dedupe import keep_first
+from courtlake.operators.loading import FINAL, classify_box_lines, conform_box_lines
 
 REJECTED_COLUMNS = [
     "seq", "game_date", "gameId", "teamTricode", "personId", "minutes", "points", "landed_at",
@@ -108,3 +109,36 @@ def refetch_list(
         .unionByName(missing(due.join(landed(summary_feed), ["game_id", "team"], "left_anti"), "game_summary"))
         .unionByName(missing(without_shots, "shot_charts"))
     )
+
+
+SCORING = ["fga", "fgm", "fg3a", "fg3m", "field_points"]
+
+
+def reconcile_scoring(box: DataFrame, charts: DataFrame, box_feed: DataFrame) -> DataFrame:
+    """Every stat in which a team's box lines of a game disagree with its shot chart.
+
+    ``dropped_value`` is what landed lines add whose player was not loaded for the game. Where it closes
+    the gap, those lines explain it. Teams and games that only one of the tables holds are not compared.
+    """
+    pair = ["game_id", "team"]
+
+    def sums(lines: DataFrame, *more) -> DataFrame:
+        points = F.coalesce("pts", F.lit(0)) - F.coalesce("ftm", F.lit(0))
+        return lines.withColumn("field_points", points).groupBy(*pair).agg(*more, *[F.coalesce(F.sum(x), F.lit(0)).alias(x) for x in SCORING])
+
+    def long(wide: DataFrame, value: str, *more: str) -> DataFrame:
+        return wide.unpivot([*pair, *more], SCORING, "stat", value)
+
+    made, three = F.col("shot_made") == 1, F.coalesce(F.col("shot_type") == "3PT Field Goal", F.lit(False))
+    shots = charts.groupBy(*pair).agg(
+        F.count("*").alias("fga"), F.count_if(made).alias("fgm"), F.count_if(three).alias("fg3a"), F.count_if(three & made).alias("fg3m"),
+        F.sum(F.when(~made, 0).when(three, 3).otherwise(2)).alias("field_points"),
+    )
+    loaded = long(sums(box, F.min("game_date").alias("game_date")), "box_value", "game_date")
+    gaps = loaded.join(long(shots, "chart_value"), [*pair, "stat"]).filter(F.col("box_value") != F.col("chart_value"))
+
+    landed = conform_box_lines(box_feed).select("seq", *pair, "player_id", "pts", "ftm", *SCORING[:-1])
+    dropped = keep_first(landed, [*pair, "player_id"]).join(box.select("game_id", "player_id"), ["game_id", "player_id"], "left_anti")
+    return gaps.join(long(sums(dropped), "dropped_value"), [*pair, "stat"], "left").select(
+        "game_date", *pair, "stat", "box_value", "chart_value", F.coalesce("dropped_value", F.lit(0)).alias("dropped_value")
+    )

@@ -21,16 +21,19 @@ def game_labels(schedule: DataFrame) -> DataFrame:
     return keep_last(schedule.select("game_id", "seq", *LABELS), ["game_id"], ["seq"]).drop("seq")
 
 
+def past_lines(current: DataFrame, past_feed: DataFrame) -> DataFrame:
+    """Player lines of earlier seasons, cleaned like current ones; every past game counts as final.
+    A game that has current lines drops its past ones."""
+    past = keep_first(played(conform_box_lines(past_feed)), ["game_id", "player_id"]).select(*BOX_COLUMNS)
+    return past.join(current.select("game_id").distinct(), "game_id", "left_anti")
+
+
 def all_season_lines(current: DataFrame, past_feed: DataFrame, schedule: DataFrame) -> DataFrame:
     """Player lines of every season, labelled with season, competition and stage.
 
-    ``current`` holds the loaded lines of this season. Past lines are cleaned by the same rules;
-    every past game counts as final. A game that has current lines drops its past ones.
-    Games that were never scheduled keep their lines, with null labels.
+    ``current`` holds the loaded lines of this season. Games that were never scheduled keep their lines, with null labels.
     """
-    past = keep_first(played(conform_box_lines(past_feed)), ["game_id", "player_id"]).select(*BOX_COLUMNS)
-    past = past.join(current.select("game_id").distinct(), "game_id", "left_anti")
-    lines = current.select(*BOX_COLUMNS).unionByName(past)
+    lines = current.select(*BOX_COLUMNS).unionByName(past_lines(current, past_feed))
     return lines.join(game_labels(schedule), "game_id", "left").select(*LABELS, *BOX_COLUMNS)
 
 

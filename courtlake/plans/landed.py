@@ -18,7 +18,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtlake.operators import audit, loading, reports
+from courtlake.operators import audit, loading, percentiles, reports
 from courtlake.plans import corrections, loads
 from courtlake.plans.league import (
     BOX_SCORES,
@@ -30,6 +30,7 @@ from courtlake.plans.league import (
     TEAM_SEASON,
     League,
 )
+from courtlake.plans.season_summaries import SeasonSummaries
 from courtlake.plans.stored_views import StoredViews
 from courtlake.plans.views import publish_views as publish
 from courtlake.sources.feeds import Feeds
@@ -178,6 +179,11 @@ def refetch_list(spark: SparkSession, root: str) -> DataFrame:
     return audit.refetch_list(feeds.scoreboard, feeds.box, feeds.summary, feeds.shots, feeds.team_directory)
 
 
+def reconcile_scoring(spark: SparkSession, root: str) -> DataFrame:
+    """Every team's game whose box lines and shot chart disagree, with the part that dropped lines explain."""
+    return _league(spark, root).reconcile_scoring
+
+
 def repair_partial_games(spark: SparkSession, root: str, cutoff: dt.datetime = REPAIR_CUTOFF) -> DataFrame:
     """Store the box lines a load run at ``cutoff`` would have stored, then
     append the lines of those games that landed later, and return them."""
@@ -234,6 +240,23 @@ def player_careers(spark: SparkSession, root: str) -> DataFrame:
     return _league(spark, root).player_careers
 
 
+def player_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Store a summary of every player's seasons, and return percentiles per season and career from the stored ones."""
+    store = SeasonSummaries(spark, run_folder(spark, "player_percentiles"))
+    store.add(_league(spark, root).all_season_lines)
+    return percentiles.player_percentiles(store.read())
+
+
+def player_projections(spark: SparkSession, root: str) -> DataFrame:
+    """Expected points, rebounds and assists for every player's game, from earlier games only."""
+    return _league(spark, root).player_projections
+
+
+def player_absences(spark: SparkSession, root: str) -> DataFrame:
+    """Every league team's record and margin with and without each of its players."""
+    return _league(spark, root).player_absences
+
+
 # -- team and shot views -----------------------------------------------------
 
 def team_game_results(spark: SparkSession, root: str) -> DataFrame:

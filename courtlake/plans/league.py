@@ -13,7 +13,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtlake.operators import loading, players, previews, ratings, reports, seasons, shots, similar, teams
+from courtlake.operators import absences, audit, loading, players, previews, projections, ratings, reports, seasons, shots, similar, teams
 from courtlake.sources.feeds import Feeds
 from courtlake.sources.tables import read_table
 
@@ -230,8 +230,20 @@ class League:
     def similar_players(self) -> DataFrame:
         return similar.similar_players(self.player_averages, self.team_info)
 
+    @cached_property
+    def player_absences(self) -> DataFrame:
+        return absences.player_absences(self.box_scores, self.league_team_game_results)
+
+    @cached_property
+    def reconcile_scoring(self) -> DataFrame:
+        return audit.reconcile_scoring(self.box_scores, self.shot_charts, self.feeds.box)
+
     # -- several seasons ---------------------------------------------------
 
+    @cached_property
+    def player_projections(self) -> DataFrame:
+        return projections.player_projections(self.box_scores, seasons.past_lines(self.box_scores, self.feeds.past_box))
+
     @cached_property
     def all_season_lines(self) -> DataFrame:
         return seasons.all_season_lines(self.box_scores, self.feeds.past_box, self.feeds.schedule)
