@@ -92,9 +92,9 @@ def team_records(results: DataFrame, team_info: DataFrame) -> DataFrame:
     return records_of(record_totals(results), team_info)
 
 
-def record_totals(results: DataFrame) -> DataFrame:
-    """Wins, losses, sums and non-null counts of every team."""
-    return results.groupBy("team").agg(*_record_aggs(["reb", "ast", "stl", "blk", "tov", "fgm", "fga", "fg3m", "fg3a", "ftm", "fta"]))
+def record_totals(results: DataFrame, *also: str) -> DataFrame:
+    """Wins, losses, sums and non-null counts of every team, or of every team and ``also``."""
+    return results.groupBy("team", *also).agg(*_record_aggs(["reb", "ast", "stl", "blk", "tov", "fgm", "fga", "fg3m", "fg3a", "ftm", "fta"]))
 
 
 def records_of(totals: DataFrame, team_info: DataFrame) -> DataFrame:

@@ -42,12 +42,16 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         raise
 
 
-def not_stored(batch: DataFrame, path: str, natural_key: Sequence[str] | None = None) -> DataFrame:
+def not_stored(
+    batch: DataFrame, path: str, natural_key: Sequence[str] | None = None, dates: Sequence[dt.date] | None = None
+) -> DataFrame:
     """The rows of games that the table does not hold yet; with ``natural_key``, the
-    rows whose key it does not hold."""
+    rows whose key it does not hold. Only the partitions of ``dates`` are looked through, if given."""
     if not table_exists(batch.sparkSession, path):
         return batch
     stored = read_table(batch.sparkSession, path)
+    if dates is not None:
+        stored = stored.filter(F.col("game_date").isin(list(dates)))
     return new_keys_only(batch, stored, list(natural_key)) if natural_key else new_games_only(batch, stored)
 
 
@@ -79,6 +83,7 @@ def append_new_games(
     path: str,
     *,
     natural_key: Sequence[str] | None = None,
+    dates: Sequence[dt.date] | None = None,
     partition_by: str = "game_date",
     stats_by: Sequence[str] = (),
 ) -> list[dict]:
@@ -87,6 +92,7 @@ def append_new_games(
     Rows whose ``game_id`` is already stored are skipped, so running the same
     load twice adds nothing.  With ``natural_key`` the test is per natural key
     instead, which also adds late lines of games that are already stored.
+    ``dates`` names the only partitions that can hold rows of the batch's games, where the caller knows them.
 
     Empty input writes nothing; the first non-empty load creates the table.
     Returns, per ``stats_by`` group, ``rows_added`` and ``games_added``
@@ -96,7 +102,7 @@ def append_new_games(
     statistics and writing share one evaluation; a lost cached block is
     recomputed from the same file listing, so it cannot skip itself.
     """
-    new = not_stored(batch, path, natural_key).persist(StorageLevel.MEMORY_AND_DISK)
+    new = not_stored(batch, path, natural_key, dates).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         stats = (
             new.groupBy(*stats_by)

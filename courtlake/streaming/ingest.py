@@ -15,7 +15,8 @@ Each micro-batch is handled in ``foreachBatch``:
    with the batch loaders (final games only, readable minutes, smallest
    ``seq`` per natural key) and appended to the fact tables when their natural
    key is new.  The staged rows are found by game id, in the date partitions
-   that hold those games.
+   that hold those games, and only these partitions of the fact tables are
+   looked through.
 
 A game's lines count once the game has a final scoreboard poll, wherever that
 poll lands: a scoreboard batch reconciles the games it finalises.  Since
@@ -30,6 +31,7 @@ a table at the same time.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from dataclasses import dataclass
 
@@ -41,6 +43,7 @@ from courtlake.operators import loading, teams
 from courtlake.plans.league import BOX_SCORES, GAME_SUMMARY, SHOT_CHARTS
 from courtlake.sources.feeds import FEEDS
 from courtlake.sources.tables import append_new_games, read_table, replace_table, table_exists
+from courtlake.streaming.records import RecordTotals
 
 STREAMED_FEEDS = ["scoreboard_feed", "box_score_feed", "game_summary_feed", "shot_feed"]
 GAME_ID_COLUMN = {
@@ -100,13 +103,16 @@ class Ingest:
     def _table(self, name: str) -> str:
         return os.path.join(self.warehouse, name)
 
-    def _scoped(self, df: DataFrame, scope: DataFrame, id_col: str) -> DataFrame:
-        """The rows of the games in ``scope``, whatever date they landed under. Their dates are
+    def _scoped(self, df: DataFrame, scope: DataFrame, id_col: str) -> tuple[DataFrame, list[dt.date]]:
+        """The rows of the games in ``scope``, whatever date they landed under, and their dates. The dates are
         looked up first, so that only those partitions are read in full."""
         ids = scope.select(F.col("game_id").alias(id_col))
         found = df.select("game_date", id_col).join(ids, id_col, "left_semi").select("game_date").distinct()
         dates = [row.game_date for row in found.collect()]
-        return df.filter(F.col("game_date").isin(dates)).join(ids, id_col, "left_semi")
+        return df.filter(F.col("game_date").isin(dates)).join(ids, id_col, "left_semi"), dates
+
+    def _append(self, rows: DataFrame, name: str, dates: list[dt.date]) -> None:
+        append_new_games(rows, self._table(name), natural_key=NATURAL_KEYS[name], dates=dates)
 
     def reconcile(self, scope: DataFrame, tables: tuple[str, ...] = (BOX_SCORES, GAME_SUMMARY, SHOT_CHARTS)) -> None:
         """Load the staged rows of the games in ``scope`` (column
@@ -120,34 +126,36 @@ class Ingest:
                 return
             box = self.staged("box_score_feed") if BOX_SCORES in tables else None
             if box is not None:
-                lines = loading.load_box_scores(self._scoped(box, scope, "gameId"), scoreboard)
-                append_new_games(lines, self._table(BOX_SCORES), natural_key=NATURAL_KEYS[BOX_SCORES])
+                landed, dates = self._scoped(box, scope, "gameId")
+                self._append(loading.load_box_scores(landed, scoreboard), BOX_SCORES, dates)
             summary = self.staged("game_summary_feed") if GAME_SUMMARY in tables else None
             if summary is not None:
-                rows = loading.load_game_summaries(self._scoped(summary, scope, "gameId"), scoreboard)
-                append_new_games(rows, self._table(GAME_SUMMARY), natural_key=NATURAL_KEYS[GAME_SUMMARY])
+                landed, dates = self._scoped(summary, scope, "gameId")
+                self._append(loading.load_game_summaries(landed, scoreboard), GAME_SUMMARY, dates)
             shots = self.staged("shot_feed") if SHOT_CHARTS in tables else None
+            if not table_exists(self.spark, self._table(BOX_SCORES)):
+                return
             directory = self.spark.read.schema(FEEDS["team_directory"]).parquet(
                 os.path.join(self.landing, "team_directory.parquet")
             )
-            if shots is not None and table_exists(self.spark, self._table(BOX_SCORES)):
-                stored = self._scoped(read_table(self.spark, self._table(BOX_SCORES)), scope, "game_id")
-                game_teams = loading.game_teams(stored, loading.build_team_info(directory))
-                rows = loading.load_shot_charts(self._scoped(shots, scope, "game_id"), game_teams)
-                append_new_games(rows, self._table(SHOT_CHARTS), natural_key=NATURAL_KEYS[SHOT_CHARTS])
+            team_info = loading.build_team_info(directory)
+            stored, stored_dates = self._scoped(read_table(self.spark, self._table(BOX_SCORES)), scope, "game_id")
+            if shots is not None:
+                landed, dates = self._scoped(shots, scope, "game_id")
+                self._append(loading.load_shot_charts(landed, loading.game_teams(stored, team_info)), SHOT_CHARTS, dates)
             if self.keep_team_records and BOX_SCORES in tables:
-                self.refresh_team_records(directory)
+                self.refresh_team_records(stored, stored_dates, team_info)
         finally:
             scope.unpersist()
 
-    def refresh_team_records(self, directory: DataFrame) -> None:
-        """Replace the team records snapshot from the stored box scores."""
-        if not table_exists(self.spark, self._table(BOX_SCORES)):
-            return
-        records = team_records_from_box(
-            read_table(self.spark, self._table(BOX_SCORES)), loading.build_team_info(directory)
-        )
-        replace_table(records, self._table(TEAM_RECORDS), keep_old_when_empty=False)
+    def refresh_team_records(self, lines: DataFrame, dates: list[dt.date], team_info: DataFrame) -> None:
+        """Bring the team records up to date with the stored ``lines`` of changed games, which lie on ``dates``."""
+        totals = RecordTotals(self.spark, self._table("_record_totals"))
+        totals.update(lines, dates)
+        current = totals.current()
+        if current is not None:
+            records = teams.records_of(current, team_info).select(*RECORD_COLUMNS)
+            replace_table(records, self._table(TEAM_RECORDS), keep_old_when_empty=False)
 
     def _on_batch(self, feed: str):
         id_col = GAME_ID_COLUMN[feed]
@@ -214,8 +222,8 @@ def ingest_stream(spark: SparkSession, landing: str, warehouse: str, checkpoint:
 def stream_team_records(
     spark: SparkSession, landing: str, warehouse: str, checkpoint: str, **options
 ) -> DataFrame:
-    """Keep the team records snapshot current while box lines stream in; the
-    snapshot is replaced after every micro-batch.  Returns the snapshot."""
+    """Keep the team records snapshot current while box lines stream in: every micro-batch adds what its
+    games changed.  Returns the snapshot."""
     job = Ingest(spark, landing, warehouse, checkpoint, keep_team_records=True, **options)
     job.run(["scoreboard_feed", "box_score_feed"])
     path = os.path.join(warehouse, TEAM_RECORDS)

@@ -8,10 +8,13 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
+from courtlake.operators import teams
 from courtlake.plans.league import League
 from courtlake.streaming.ingest import Ingest, ingest_stream, team_records_from_box
-from courtlake.sources.tables import read_table
+from courtlake.streaming.records import RecordTotals
+from courtlake.sources.tables import append_rows, not_stored, read_table
 from tests.conftest import data_dir
 from tests.helpers import normalize
 
@@ -72,6 +75,38 @@ def test_stream_team_records(spark, scratch):
     assert rows(snapshot.select(*want.columns)) == rows(want)
 
 
+def test_team_records_follow_games_in_parts_and_read_no_others(spark, scratch):
+    box = League.from_feeds(spark, data_dir("sf0.001")).box_scores.persist()
+    team_info = League.from_feeds(spark, data_dir("sf0.001")).team_info
+    dates = sorted(r[0] for r in box.select("game_date").distinct().collect())
+    totals = RecordTotals(spark, scratch)
+    assert totals.current() is None
+    half = box.filter("player_id % 2 = 0")
+    totals.update(half, dates)
+    assert rows(teams.records_of(totals.current(), team_info)) == rows(teams.team_records(teams.team_game_results(half), team_info))
+    whole = rows(teams.team_records(teams.team_game_results(box), team_info))
+    for date in [*dates, dates[0]]:  # date by date, and one date twice
+        totals.update(box.filter(F.col("game_date") == date), [date])
+    assert rows(teams.records_of(totals.current(), team_info)) == whole
+
+    # An update that stopped before it was complete doesn't count.
+    stopped = read_table(spark, totals.changes).filter(F.col("game_date") == dates[0]).withColumn("update", F.lit("stopped"))
+    append_rows(stopped, totals.changes)
+    totals.update(box.filter(F.col("game_date") == dates[0]), dates[:1])
+    assert rows(teams.records_of(totals.current(), team_info)) == whole
+    box.unpersist()
+
+
+def test_stored_keys_are_looked_up_on_the_given_dates_only(spark, scratch):
+    box = League.from_feeds(spark, data_dir("sf0.001")).box_scores
+    append_rows(box, scratch)
+    date = box.agg(F.min("game_date")).first()[0]
+    new = not_stored(box.filter(F.col("game_date") == date), scratch, ["game_id", "player_id"], [date])
+    plan = new._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(game_date" in plan and str(date) in plan
+    assert new.isEmpty()
+
+
 def test_retried_landing_changes_nothing(spark, scratch):
     root = data_dir("sf0.001")
     landing = os.path.join(scratch, "landing")
