@@ -472,6 +472,11 @@ def standings_history(spark: SparkSession, root: str) -> DataFrame:
     return _league(spark, root).standings_history
 
 
+def season_forecast(spark: SparkSession, root: str, day: dt.date = SHOWCASE_DAY) -> DataFrame:
+    """Every team's expected wins and chances in the final table, as seen on ``day``."""
+    return _league(spark, root).season_forecast(day)
+
+
 def team_options(spark: SparkSession, root: str) -> DataFrame:
     """Sorted league team names for a picker."""
     lg = _league(spark, root)

@@ -8,12 +8,13 @@ caller that filters or projects a view gets that pushed into the plan.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtlake.operators import absences, audit, loading, players, previews, projections, ratings, reports, seasons, shots, similar, teams
+from courtlake.operators import absences, audit, forecast, loading, players, previews, projections, ratings, reports, seasons, shots, similar, teams
 from courtlake.sources.feeds import Feeds
 from courtlake.sources.tables import read_table
 
@@ -256,6 +257,9 @@ class League:
     def standings_history(self) -> DataFrame:
         return seasons.standings_history(self.league_team_game_results, self.feeds.schedule, self.team_info)
 
+    def season_forecast(self, day: dt.date, spots: int = 8) -> DataFrame:
+        return forecast.season_forecast(self.league_team_game_results, self.feeds.schedule, self.team_info, self.season, day, spots)
+
     # -- primary stints ----------------------------------------------------
 
     @cached_property
