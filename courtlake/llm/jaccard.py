@@ -186,7 +186,7 @@ def can_match(a: str, b: str) -> Column:
 def first_pairs(postings: DataFrame, leaders: DataFrame) -> DataFrame:
     """A few partners for each group: from each shared shingle the group with the fewest rarer
     ones. Among edited copies of a text, that is the copy closest to all others."""
-    own = F.struct("place", F.xxhash64("group").alias("dice"), "group", "size", "reach")
+    own = F.struct("place", "group", "size", "reach")
     picked = postings.groupBy("token").agg(F.min(own).alias("pick"))
     partners = (
         postings.select("token", own.alias("own"))
@@ -208,13 +208,16 @@ def remaining_pairs(postings: DataFrame, members: DataFrame, known: DataFrame) -
 
     ``members`` has key, group, size and component. Components that meet at a shingle are paired
     first, if any of their sets can match, and only then expanded. So a large
-    component costs no pairs within itself.
+    component costs no pairs within itself. Most shingles stay within one component by now, so
+    those that don't are found first, and only their postings are joined with the sets.
     """
-    rows = materialize(postings.join(members.select("group", "key", "component"), "group"))
+    spans = members.groupBy("group").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+    reached = postings.select("token", "group").join(spans, "group").groupBy("token").agg(F.min("least").alias("least"), F.max("most").alias("most"))
+    open_tokens = materialize(reached.filter(F.col("least") < F.col("most")).select("token"))
+    left = postings.join(open_tokens, "token", "left_semi")
+    rows = materialize(left.join(members.select("group", "key", "component"), "group"))
     widest = F.struct(F.min("size").alias("size"), F.max("reach").alias("reach"))
     met = rows.groupBy("token", "component").agg(widest.alias("range"))
-    shared = rows.groupBy("token").agg(F.min("component").alias("least"), F.max("component").alias("most"))
-    met = met.join(shared.filter(F.col("least") < F.col("most")).select("token"), "token")
     meetings = met.select("token", F.col("component").alias("one"), F.col("range").alias("a_range")).join(
         met.select("token", F.col("component").alias("other"), F.col("range").alias("b_range")), "token"
     ).filter((F.col("one") < F.col("other")) & can_match("a_range", "b_range"))
