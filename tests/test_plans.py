@@ -7,6 +7,7 @@ import contextlib
 import datetime as dt
 import io
 import inspect
+import re
 
 import pytest
 
@@ -84,3 +85,21 @@ def test_no_broadcast_is_forced(spark, name):
         assert "BroadcastHashJoin" not in plan_text(getattr(landed, name)(spark, data_dir("sf0.001")))
     finally:
         spark.conf.set(setting, before)
+
+
+def shuffles(spark, build, column: str) -> list[str]:
+    """How the rows that hold ``column`` are shuffled, where no table is small enough to broadcast."""
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        lines = plan_text(build()).splitlines()
+    finally:
+        spark.conf.set(setting, before)
+    exchanges = [i for i, line in enumerate(lines) if re.match(r"\(\d+\) Exchange", line)]
+    return [re.sub(r"#\d+L?|, \d+\)|, ENSURE.*", "", lines[i + 2]) for i in exchanges if f"{column}#" in lines[i + 1]]
+
+
+def test_shots_are_shuffled_once_to_load(spark):
+    league = landed._league(spark, data_dir("sf0.001"))
+    assert shuffles(spark, lambda: league.shot_charts, "loc_x") == ["Arguments: hashpartitioning(game_id"]
