@@ -103,3 +103,8 @@ def shuffles(spark, build, column: str) -> list[str]:
 def test_shots_are_shuffled_once_to_load(spark):
     league = landed._league(spark, data_dir("sf0.001"))
     assert shuffles(spark, lambda: league.shot_charts, "loc_x") == ["Arguments: hashpartitioning(game_id"]
+
+
+def test_shot_quality_shuffles_no_shots_by_kind(spark):
+    league = landed._league(spark, data_dir("sf0.001"))
+    assert set(shuffles(spark, lambda: league.shot_quality, "loc_x")) == {"Arguments: hashpartitioning(game_id"}
