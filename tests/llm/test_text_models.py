@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 
 from courtlake.llm.language import identify_held_out
-from courtlake.llm.quality import quality_rules
+from courtlake.llm.quality import quality_rules, trusted_ids
 from tests.llm.rows import ODD_TEXTS, documents, prose
 
 JUNK = ["*** %%% ".join(prose(900 + i, 120).split(" ")) for i in range(20)]
@@ -36,6 +36,12 @@ def test_quality_rules(spark):
     assert not any(found[i].kept for i in range(150, 170))
 
 
+def test_every_good_label_is_trusted(spark):
+    labels = spark.range(30_000).selectExpr("id as doc_id", "int(id % 10 > 0) as quality", "cast(null as int) as toxic")
+    kinds = dict(trusted_ids(labels).groupBy("learned").count().collect())
+    assert sum(kinds.values()) == 27_000 and 6_000 < kinds[False] < 7_500
+
+
 def test_quality_rules_without_trusted_documents(spark):
     none = spark.createDataFrame([], "doc_id bigint, quality int, toxic int")
     rows = quality_rules(documents(spark, [prose(1, 90), None]), none).collect()
