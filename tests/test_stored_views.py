@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from courtlake.plans import loads, stored_views
+from courtlake.plans import landed, loads, stored_views
 from courtlake.plans.league import League
 from courtlake.plans.stored_views import StoredViews
 from tests.conftest import data_dir
@@ -75,3 +75,23 @@ def test_an_unfinished_refresh_is_done_again(spark, scratch, monkeypatch):
     assert stored.version() == 1
     assert all(stored.refresh().values())
     assert_current(spark, stored, warehouse, ["player_averages", "team_game_results", "game_shot_zones"])
+
+
+def test_the_second_load_reads_later_dates_only(spark, monkeypatch):
+    class Views:
+        def __init__(self, *args):
+            pass
+
+        def refresh(self):
+            pass
+
+        def row_counts(self):
+            return {"team_records": len(ranges)}
+
+    ranges = []
+    monkeypatch.setattr(landed, "StoredViews", Views)
+    monkeypatch.setattr(loads, "build_dimensions", lambda *args: None)
+    monkeypatch.setattr(loads, "load_fact_table", lambda spark, root, warehouse, table, start=None, end=None: ranges.append((start, end)))
+    day = dt.date(2025, 12, 25)
+    assert [tuple(row) for row in landed.store_views(spark, data_dir(ROOT), day).collect()] == [("team_records", 3, 6)]
+    assert set(ranges) == {(None, day), (dt.date(2025, 12, 26), None)}
