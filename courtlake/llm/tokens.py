@@ -15,6 +15,8 @@ from itertools import chain
 from types import ModuleType
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 LONG_WORD = 200
@@ -45,39 +47,71 @@ def special_strings(spec: str) -> re.Pattern | None:
 
 class WordIds:
     """Token ids of texts under a tokenizer that drops white space, as little-endian
-    unsigned 32-bit integers."""
+    unsigned 32-bit integers.
+
+    Where the tokenizer ignores case and keeps letters and marks apart, a word's ids are put together
+    from those of its letters and of the marks after them. Many words differ in these only.
+    """
 
     SEPARATOR = "\x00"
-    remembered = 400_000
+    # The tokenizer's own rule for cutting texts, under which ``PARTS`` holds.
+    APART = "'s|'t|'re|'ve|'m|'ll|'d|[\\p{L}]+|[\\p{N}]|[^\\s\\p{L}\\p{N}]+"
+    PARTS = re.compile(r"([A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]+)([!-&(-/:-@\[-`{-~]*)")
+    remembered = 800_000
 
     def __init__(self, spec: str):
         self.tokenizer = Tokenizer.from_str(spec)
         self.special = special_strings(spec)
         self.known: dict[str, bytes] = {"": b""}
+        self.parts: dict[str, bytes] = {"": b""}
         (self.separator,) = self.tokenizer.encode(self.SEPARATOR, add_special_tokens=False).ids
+        content = json.loads(spec)
+        ignores_case = {"type": "Lowercase"} in (content.get("normalizer") or {}).get("normalizers", [])
+        first = (content.get("pre_tokenizer") or {}).get("pretokenizers", [{}])[0]
+        self.apart = ignores_case and first.get("pattern") == {"Regex": self.APART}
 
     def encode(self, text: str) -> bytes:
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return np.array(ids, dtype="<u4").tobytes()
 
     def __call__(self, texts: list[str]) -> list[bytes]:
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        self._learn(set(chain.from_iterable(split)) - self.known.keys())
+        lines = pc.replace_substring(pa.array(texts, pa.large_string()), "\n", " ")
+        words = pc.split_pattern(lines, " ")
+        distinct = words.flatten().dictionary_encode()
+        found = pa.array(self._ids(distinct.dictionary.to_pylist()), pa.large_binary()).take(distinct.indices)
+        # The ids of all words stand one after another, so a text's ids are a slice of them.
+        _, ends, ids = found.buffers()
+        ids = memoryview(ids or b"")
+        cuts = np.frombuffer(ends, dtype=np.int64)[words.offsets.to_numpy()].tolist() if len(found) else [0] * (len(texts) + 1)
         return [
-            self.encode(text) if self.special and self.special.search(text) else self._joined(words)
-            for text, words in zip(texts, split, strict=True)
+            self.encode(text) if self.special and self.special.search(text) else bytes(ids[start:end])
+            for text, start, end in zip(texts, cuts, cuts[1:], strict=False)
         ]
 
-    def _joined(self, words: list[str]) -> bytes:
-        try:
-            return b"".join(map(self.known.__getitem__, words))
-        except KeyError:  # a long word
-            return b"".join([self.known[word] if word in self.known else self.encode(word) for word in words])
+    def _ids(self, words: list[str]) -> list[bytes]:
+        """The ids of each word."""
+        found = list(map(self.known.get, words))
+        new = [i for i, ids in enumerate(found) if ids is None]
+        cut = [self._cut(words[i]) for i in new]
+        parts = set(chain.from_iterable(cut))
+        if len(self.parts) + len(parts) > self.remembered:
+            self.parts = {"": b""}
+        self._learn(parts - self.parts.keys())
+        if len(self.known) + len(new) > self.remembered:
+            self.known = {"": b""}
+        for i, own in zip(new, cut, strict=True):
+            found[i] = b"".join([self.parts[part] if part in self.parts else self.encode(part) for part in own])
+            if len(words[i]) <= LONG_WORD and len(self.known) < self.remembered:
+                self.known[words[i]] = found[i]
+        return found
+
+    def _cut(self, word: str) -> tuple[str, ...]:
+        """Parts of a word that the tokenizer encodes on their own."""
+        parts = self.PARTS.fullmatch(word) if self.apart else None
+        return (parts[1].lower(), parts[2]) if parts else (word,)
 
     def _learn(self, words: set[str]) -> None:
         """Encode the words joined into long lines, which takes the library half the time."""
-        if len(self.known) + len(words) > self.remembered:
-            self.known = {"": b""}
         plain = [word for word in words if self.SEPARATOR not in word and len(word) <= LONG_WORD][: self.remembered]
         lines = [plain[i : i + 2000] for i in range(0, len(plain), 2000)]
         gap = f" {self.SEPARATOR} "
@@ -89,11 +123,11 @@ class WordIds:
             ids = np.array(found.ids, dtype="<u4")
             ends = np.append(np.flatnonzero(ids == self.separator), len(ids)).tolist()
             if len(ends) != len(line):  # a word that changes its neighbours: never join these
-                self.known.update((word, self.encode(word)) for word in line)
+                self.parts.update((word, self.encode(word)) for word in line)
                 continue
             raw, start = ids.tobytes(), 0
             for word, end in zip(line, ends, strict=True):
-                self.known[word] = raw[4 * start : 4 * end]
+                self.parts[word] = raw[4 * start : 4 * end]
                 start = end + 1
 
 

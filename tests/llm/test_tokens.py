@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from courtlake.llm.packing import pack
 from courtlake.llm.token_counts import token_counts
-from courtlake.llm.tokens import whole_tokens
+from courtlake.llm.tokens import WordIds, whole_tokens
 from tests.llm.rows import ODD_TEXTS, documents, prose
 
 TEXTS = [*ODD_TEXTS, *(prose(i, 30 + 7 * i, "de" if i % 3 else "en") for i in range(60)), ODD_TEXTS[4]]
@@ -88,3 +88,15 @@ def test_repeatable(spark):
     key = lambda piece: (piece.sequence_id, piece.offset, piece.doc_id, piece.start, zlib.crc32(piece.ids))
     first, second = (sorted(map(key, pack(rows, file("word_bpe_49k.json"), length=256).collect())) for _ in range(2))
     assert first == second
+
+
+def test_words_share_the_ids_of_their_letters():
+    """Case and marks at the end cost no further call of the library, and the ids stay its own."""
+    spec = open(file("word_bpe_49k.json"), encoding="utf-8").read()
+    tokenizer, encoder = Tokenizer.from_str(spec), WordIds(spec)
+    texts = ["Größe größe, GRÖSSE. größe!? größe's größe'S", "it's (it) it-is it_is 1it it1 ÿ× Àµ ª", "H\u0331 h\u0331 \u0130I ǅ", "", "größe," * 60]
+    assert encoder(texts) == [np.array(tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes() for text in texts]
+    known = len(encoder.parts)
+    encoder(["GRÖßE GRÖße, Größe!?"])
+    assert len(encoder.parts) == known
+    assert encoder([]) == []
