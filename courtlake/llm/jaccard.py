@@ -26,6 +26,8 @@ from courtlake.llm.words import mixed, shingle_sets, slices
 WIDTH = 5
 SKETCH = 1 << 22
 SKETCH_PART = 1 << 16
+# One in so many of the shingles that similar sets have in common is spare in their prefixes.
+SPARE = 25
 # Partners that a group is first compared with; all others follow where still needed.
 FIRST_PARTNERS = 4
 
@@ -74,12 +76,30 @@ def frequency_levels(texts: DataFrame) -> np.ndarray:
     return levels
 
 
+def spare(size: int, percent: int) -> int:
+    """How many shingles more than needed a set of this size lists in its prefix."""
+    return percent * size // 100 // SPARE
+
+
 def prefix(shingles: np.ndarray, levels: np.ndarray, percent: int) -> np.ndarray:
     """The first shingles of a set, rarest first, of which any set that is at least
-    ``percent`` similar has one among its own first ones."""
+    ``percent`` similar has one among its own first ones, and ``spare`` more."""
     size = len(shingles)
     common = levels[(shingles & np.uint64(SKETCH - 1)).astype(np.int64)]
-    return shingles[np.argsort(common, kind="stable")[: size - -(-percent * size // 100) + 1]]
+    return shingles[np.argsort(common, kind="stable")[: size - -(-percent * size // 100) + 1 + spare(size, percent)]]
+
+
+def meeting_places(first: np.ndarray, size: int, shared: np.ndarray, percent: int) -> np.ndarray:
+    """Where a set's prefix has shared shingles that it can first meet a similar set at.
+
+    With n spare shingles in both prefixes, similar sets have n + 1 of them in common. The
+    smallest set that is similar enough has the fewest spare ones. A set with fewer shared shingles
+    than that, such as one that has just a phrase in common with others, meets nothing.
+    """
+    places = np.flatnonzero(passing(shared, first))
+    if len(places) <= spare(-(-percent * size // 100), percent):
+        return places[:0]
+    return places[places < len(first) - spare(size, percent)]
 
 
 def fingerprint(shingles: np.ndarray, size: int) -> int:
@@ -114,7 +134,7 @@ def document_sets(texts: DataFrame, levels: np.ndarray, shared: np.ndarray, perc
         for rows, found in slices(batches):
             sets = sets_of(found)
             firsts = [prefix(s, levels, percent) if len(s) else s for s in sets]
-            places = [np.flatnonzero(passing(shared, first)) for first in firsts]
+            places = [meeting_places(first, len(s), shared, percent) for first, s in zip(firsts, sets, strict=True)]
             yield pa.record_batch(
                 [
                     rows.column("doc_id"),

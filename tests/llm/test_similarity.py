@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
 from courtlake.llm.components import connected_components
-from courtlake.llm.jaccard import similar_documents
+from courtlake.llm.jaccard import SKETCH, document_sets, shared_shingles, similar_documents, texts_of
 from courtlake.llm.passages import remove_repeats, repeated_passages
 from tests.llm.rows import ODD_TEXTS, documents, prose
 
@@ -163,3 +164,13 @@ def test_repeated_passages_with_a_changed_word_among_common_phrases(spark):
     texts[30], texts[31] = f"{prose(51, 40)} {' '.join(passage)}", f"{' '.join(changed)} {prose(52, 40)}"
     found = {row.doc_id: row for row in repeated_passages(documents(spark, texts)).collect()}
     assert {i: (row.start_word, row.n_words, row.component_id) for i, row in found.items()} == {30: (40, 80, 30), 31: (0, 80, 30)}
+
+
+def test_a_common_phrase_is_no_reason_to_compare(spark):
+    """Only documents that share enough shingles for a similarity of 0.75 are compared with others."""
+    phrase = prose(5, 6)
+    texts = [f"{prose(100 + i, 400)} {phrase}" for i in range(30)]
+    texts.append(edited(texts[0], 1, 100))
+    rows, levels = texts_of(documents(spark, texts)), np.zeros(SKETCH, dtype=np.uint8)
+    sets = document_sets(rows, levels, shared_shingles(rows, levels, 75), 75)
+    assert {row.doc_id for row in sets.collect() if row.tokens} == {0, 30}
