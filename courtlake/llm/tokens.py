@@ -50,19 +50,20 @@ class WordIds:
     unsigned 32-bit integers.
 
     Where the tokenizer ignores case and keeps letters and marks apart, a word's ids are put together
-    from those of its letters and of the marks after them. Many words differ in these only.
+    from those of its letters and of the marks after them. Many words differ in these only, so
+    only the parts are remembered.
     """
 
     SEPARATOR = "\x00"
     # The tokenizer's own rule for cutting texts, under which ``PARTS`` holds.
     APART = "'s|'t|'re|'ve|'m|'ll|'d|[\\p{L}]+|[\\p{N}]|[^\\s\\p{L}\\p{N}]+"
-    PARTS = re.compile(r"([A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]+)([!-&(-/:-@\[-`{-~]*)")
-    remembered = 800_000
+    PARTS = "^(?P<letters>[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]+)(?P<marks>[!-&(-/:-@\\[-`{-~]*)$"
+    # Workers hold this memory also while later steps run: about 40 MB.
+    remembered = 300_000
 
     def __init__(self, spec: str):
         self.tokenizer = Tokenizer.from_str(spec)
         self.special = special_strings(spec)
-        self.known: dict[str, bytes] = {"": b""}
         self.parts: dict[str, bytes] = {"": b""}
         (self.separator,) = self.tokenizer.encode(self.SEPARATOR, add_special_tokens=False).ids
         content = json.loads(spec)
@@ -78,7 +79,7 @@ class WordIds:
         lines = pc.replace_substring(pa.array(texts, pa.large_string()), "\n", " ")
         words = pc.split_pattern(lines, " ")
         distinct = words.flatten().dictionary_encode()
-        found = pa.array(self._ids(distinct.dictionary.to_pylist()), pa.large_binary()).take(distinct.indices)
+        found = self._ids(distinct.dictionary).take(distinct.indices)
         # The ids of all words stand one after another, so a text's ids are a slice of them.
         _, ends, ids = found.buffers()
         ids = memoryview(ids or b"")
@@ -88,47 +89,46 @@ class WordIds:
             for text, start, end in zip(texts, cuts, cuts[1:], strict=False)
         ]
 
-    def _ids(self, words: list[str]) -> list[bytes]:
+    def _ids(self, words: pa.Array) -> pa.Array:
         """The ids of each word."""
-        found = list(map(self.known.get, words))
+        if not self.apart:
+            return self._of_parts(words)
+        cut = pc.extract_regex(words, self.PARTS)  # null: the word stays whole
+        letters = pc.coalesce(pc.utf8_lower(pc.struct_field(cut, "letters")), words)
+        ids = self._of_parts(pa.concat_arrays([letters, pc.fill_null(pc.struct_field(cut, "marks"), "")]))
+        return pc.binary_join_element_wise(ids[: len(words)], ids[len(words) :], pa.scalar(b"", pa.large_binary()))
+
+    def _of_parts(self, parts: pa.Array) -> pa.Array:
+        """The ids of strings that the tokenizer encodes on their own."""
+        distinct = parts.dictionary_encode()
+        names = distinct.dictionary.to_pylist()
+        found = list(map(self.parts.get, names))
         new = [i for i, ids in enumerate(found) if ids is None]
-        cut = [self._cut(words[i]) for i in new]
-        parts = set(chain.from_iterable(cut))
-        if len(self.parts) + len(parts) > self.remembered:
-            self.parts = {"": b""}
-        self._learn(parts - self.parts.keys())
-        if len(self.known) + len(new) > self.remembered:
-            self.known = {"": b""}
-        for i, own in zip(new, cut, strict=True):
-            found[i] = b"".join([self.parts[part] if part in self.parts else self.encode(part) for part in own])
-            if len(words[i]) <= LONG_WORD and len(self.known) < self.remembered:
-                self.known[words[i]] = found[i]
-        return found
-
-    def _cut(self, word: str) -> tuple[str, ...]:
-        """Parts of a word that the tokenizer encodes on their own."""
-        parts = self.PARTS.fullmatch(word) if self.apart else None
-        return (parts[1].lower(), parts[2]) if parts else (word,)
-
-    def _learn(self, words: set[str]) -> None:
+        if len(self.parts) + len(new) > self.remembered:  # keep what is still in use
+            self.parts = {name: ids for name, ids in zip(names[: self.remembered], found, strict=False) if ids is not None}
+        for i, ids in zip(new, self._encoded([names[i] for i in new]), strict=True):
+            found[i] = ids
+            if len(names[i]) <= LONG_WORD and len(self.parts) < self.remembered:
+                self.parts[names[i]] = ids
+        return pa.array(found, pa.large_binary()).take(distinct.indices)
+
+    def _encoded(self, words: list[str]) -> list[bytes]:
         """Encode the words joined into long lines, which takes the library half the time."""
-        plain = [word for word in words if self.SEPARATOR not in word and len(word) <= LONG_WORD][: self.remembered]
-        lines = [plain[i : i + 2000] for i in range(0, len(plain), 2000)]
+        plain = [word for word in words if self.SEPARATOR not in word and len(word) <= LONG_WORD]
         gap = f" {self.SEPARATOR} "
-        for line, found in zip(
-            lines,
-            self.tokenizer.encode_batch_fast([gap.join(line) for line in lines], add_special_tokens=False),
-            strict=True,
-        ):
+        known: dict[str, bytes] = {}
+        for first in range(0, len(plain), 2000):
+            line = plain[first : first + 2000]
+            (found,) = self.tokenizer.encode_batch_fast([gap.join(line)], add_special_tokens=False)
             ids = np.array(found.ids, dtype="<u4")
             ends = np.append(np.flatnonzero(ids == self.separator), len(ids)).tolist()
             if len(ends) != len(line):  # a word that changes its neighbours: never join these
-                self.parts.update((word, self.encode(word)) for word in line)
                 continue
             raw, start = ids.tobytes(), 0
             for word, end in zip(line, ends, strict=True):
-                self.parts[word] = raw[4 * start : 4 * end]
+                known[word] = raw[4 * start : 4 * end]
                 start = end + 1
+        return [known[word] if word in known else self.encode(word) for word in words]
 
 
 class TokenCounter:

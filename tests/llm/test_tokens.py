@@ -100,3 +100,17 @@ def test_words_share_the_ids_of_their_letters():
     encoder(["GRÖßE GRÖße, Größe!?"])
     assert len(encoder.parts) == known
     assert encoder([]) == []
+
+
+def test_remembered_parts_have_one_limit():
+    """A worker's memory for words doesn't grow beyond it, and what is still in use stays."""
+    spec = open(file("word_bpe_49k.json"), encoding="utf-8").read()
+    tokenizer, encoder = Tokenizer.from_str(spec), WordIds(spec)
+    encoder.remembered = 500
+    for start in range(0, 3000, 300):
+        # Rare words, made up for the test.
+        rare = ["".join(chr(97 + number // 26**k % 26) for k in range(4)) for number in range(start, start + 300)]
+        text = f"The {' '.join(rare)}, the {', '.join(rare).title()}."
+        assert encoder([text]) == [np.array(tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()]
+        assert sum(len(held) for held in vars(encoder).values() if isinstance(held, dict)) <= 500
+        assert "the" in encoder.parts
